@@ -117,11 +117,11 @@ def tower_activity_vs_spend(pings: DataFrame, cashless: DataFrame, registers: Da
     cb = with_time_buckets(cashless_with_tower(cashless, registers))
     p = pb.groupBy(*g).agg(F.count(F.lit(1)).alias("ping_count"), F.count_distinct("msisdn").alias("pinging_msisdns"))
     c = cb.groupBy(*g).agg(F.count(F.lit(1)).alias("log_count"), F.sum(cents(F.col("amount"))).alias("_s"))
-    pm = pb.where(F.col("msisdn").isNotNull()).select(*g, "msisdn").distinct()
-    cm = cb.where(F.col("msisdn").isNotNull()).select(*g, "msisdn").distinct()
-    on = pm["msisdn"] == cm["msisdn"]
+    pm = pb.where(F.col("msisdn").isNotNull()).select(*g, "msisdn").distinct().alias("pm")
+    cm = cb.where(F.col("msisdn").isNotNull()).select(*g, "msisdn").distinct().alias("cm")
+    on = F.col("pm.msisdn") == F.col("cm.msisdn")
     for k in g:
-        on = on & pm[k].eqNullSafe(cm[k])
+        on = on & F.col(f"pm.{k}").eqNullSafe(F.col(f"cm.{k}"))
     both = pm.join(cm, on, "left_semi").groupBy(*g).agg(F.count(F.lit(1)).alias("paying_pingers"))
     j = full_outer_on(full_outer_on(p, c, g), both, g)
     return j.select(

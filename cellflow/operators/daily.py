@@ -14,19 +14,19 @@ def _with_date(df: DataFrame) -> DataFrame:
     return df.withColumn("date", utc_date(F.col("datetime")))
 
 
-def _null_safe_on(a: DataFrame, b: DataFrame, cols: list[str]):
+def full_outer_on(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
+    """Full outer join on ``keys`` where NULL keys match each other; keys coalesced once.
+
+    The right side's keys are renamed first, so both sides may come from the same scan.
+    """
+    rb = b.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in b.columns if c not in keys])
     cond = None
-    for c in cols:
-        e = a[c].eqNullSafe(b[c])
+    for k in keys:
+        e = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = e if cond is None else cond & e
-    return cond
-
-
-def full_outer_on(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
-    """Full outer join on ``keys`` where NULL keys match each other; keys coalesced once."""
-    j = a.join(b, _null_safe_on(a, b, keys), "full")
-    others = [a[c] for c in a.columns if c not in keys] + [b[c] for c in b.columns if c not in keys]
-    return j.select(*[F.coalesce(a[k], b[k]).alias(k) for k in keys], *others)
+    j = a.join(rb, cond, "full")
+    others = [c for c in a.columns if c not in keys] + [c for c in b.columns if c not in keys]
+    return j.select(*[F.coalesce(F.col(k), F.col(f"_r_{k}")).alias(k) for k in keys], *others)
 
 
 def pings_by_day_tower(pings: DataFrame) -> DataFrame:

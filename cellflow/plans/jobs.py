@@ -194,8 +194,9 @@ def fold_ping_batch(spark: SparkSession, state_root: str, batch: DataFrame, batc
         {"date": utc_date(F.col("datetime")), "batch": F.lit(batch_id)}
     )
     publish_partitions(staged, facts_path, ["date", "batch"])
-    touched = read_back(spark, facts_path).where(F.col("batch") == batch_id).select("date").distinct()
-    facts = read_back(spark, facts_path).join(touched, F.col("date").eqNullSafe(touched["date"]), "left_semi")
+    touched = (read_back(spark, facts_path).where(F.col("batch") == batch_id)
+               .select(F.col("date").alias("_touched")).distinct())
+    facts = read_back(spark, facts_path).join(touched, F.col("date").eqNullSafe(F.col("_touched")), "left_semi")
     refreshed = hourly.pings_by_hour_tower(facts.drop("date", "batch"))
     publish_partitions(refreshed, table_path, ["date"])
     return read_back(spark, table_path).select(*hourly.PINGS_BY_HOUR_TOWER_COLUMNS)
