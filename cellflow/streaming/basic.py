@@ -18,9 +18,16 @@ PINGS_SCHEMA = "ping_id string, datetime timestamp, cell_tower_id bigint, msisdn
 CASHLESS_SCHEMA = "log_id string, datetime timestamp, register_id bigint, msisdn bigint, amount double"
 
 
-def event_stream(spark: SparkSession, source: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files arriving under ``source`` as a stream, oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def event_stream(spark: SparkSession, source: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files arriving under ``source`` as a stream, oldest first.
+
+    Each micro-batch takes every file that has arrived unless ``files_per_batch`` caps it; a
+    cap trades larger per-batch work for more batches, each with a fixed commit overhead.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def _trigger(writer, available_now: bool):
