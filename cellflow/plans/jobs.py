@@ -51,9 +51,10 @@ def generate_mock_events(spark: SparkSession, msisdns: DataFrame, towers: DataFr
     for name, df in (("msisdns", msisdns), ("towers", towers), ("registers", registers)):
         if df.isEmpty():
             raise synth.EmptyReferenceError(f"{name} is empty")
-    pings = synth.generate_pings(spark, msisdns, towers, run_date, n_pings, first)
+    m_index = synth.indexed_list(msisdns, "msisdn", "msisdns")
+    pings = synth.generate_pings(spark, msisdns, towers, run_date, n_pings, first, msisdn_index=m_index)
     publish(pings, pings_out)
-    cashless = synth.generate_cashless(spark, msisdns, registers, run_date, n_cashless, first)
+    cashless = synth.generate_cashless(spark, msisdns, registers, run_date, n_cashless, first, msisdn_index=m_index)
     publish(cashless, cashless_out)
     written_p, written_c = read_back(spark, pings_out), read_back(spark, cashless_out)
     report = quality.null_rows_audit(written_p, "pings", quality.AUDITED_COLUMNS["pings"]).unionByName(
@@ -163,11 +164,15 @@ def multi_day_backfill(spark: SparkSession, msisdns: DataFrame, towers: DataFram
     a date (or a failed date alone) replaces only that date's partitions.
     """
     days = [first_date + dt.timedelta(days=i) for i in range((last_date - first_date).days + 1)]
+    m_index = synth.indexed_list(msisdns, "msisdn", "msisdns")
     pings = reduce(DataFrame.unionByName, [
-        synth.generate_pings(spark, msisdns, towers, d, n_pings, first_number(d, n_pings)) for d in days
+        synth.generate_pings(spark, msisdns, towers, d, n_pings, first_number(d, n_pings), msisdn_index=m_index)
+        for d in days
     ])
     cashless = reduce(DataFrame.unionByName, [
-        synth.generate_cashless(spark, msisdns, registers, d, n_cashless, first_number(d, n_cashless)) for d in days
+        synth.generate_cashless(spark, msisdns, registers, d, n_cashless, first_number(d, n_cashless),
+                                msisdn_index=m_index)
+        for d in days
     ])
     publish_partitions(pings.withColumn("date", utc_date(F.col("datetime"))), f"{out_root}/pings", ["date"])
     publish_partitions(cashless.withColumn("date", utc_date(F.col("datetime"))), f"{out_root}/cashless", ["date"])
