@@ -1,8 +1,11 @@
 """Approximate aggregates for cheap monitoring at network scale.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles the
-Greenwald-Khanna sketch (``percentile_approx``); both have fixed-size, mergeable buffers per
-group, so partial aggregation works map-side and no group ever collects its values.
+Per tower-hour distinct counts use the DataSketches HLL sketch (``hll_sketch_agg``): it keeps
+small sets as exact coupon lists, so the thousands of groups with a handful of subscribers are
+counted without the register collisions of a dense sketch, and large groups get a bounded,
+mergeable sketch. Daily counts use HyperLogLog++ (``approx_count_distinct``) and quantiles the
+Greenwald-Khanna sketch (``percentile_approx``). All have bounded, mergeable buffers per group,
+so partial aggregation works map-side and no group ever collects its values.
 """
 
 from __future__ import annotations
@@ -13,17 +16,18 @@ from pyspark.sql import functions as F
 from cellflow.functions.money import cents, cents_to_amount
 from cellflow.functions.time import utc_date, with_time_buckets
 
-# Relative standard deviation of the HyperLogLog++ sketches.
-TOWER_HOUR_RSD = 0.02
+# Log2 of the number of HLL sketch buckets per tower-hour (relative error about 1.6%).
+TOWER_HOUR_LG_K = 12
+# Relative standard deviation of the daily HyperLogLog++ sketches.
 DAILY_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_msisdns_by_tower_hour(pings: DataFrame, rsd: float = TOWER_HOUR_RSD) -> DataFrame:
+def approx_distinct_msisdns_by_tower_hour(pings: DataFrame, lg_k: int = TOWER_HOUR_LG_K) -> DataFrame:
     """Exact ping count and approximate distinct subscribers per (date, hour, tower)."""
     return with_time_buckets(pings).groupBy("date", "hour", "cell_tower_id").agg(
         F.count(F.lit(1)).alias("ping_count"),
-        F.approx_count_distinct("msisdn", rsd).alias("approx_msisdns"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("msisdn", lg_k)), F.lit(0)).cast("long").alias("approx_msisdns"),
     )
 
 

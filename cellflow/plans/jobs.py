@@ -25,7 +25,8 @@ HOURLY_TABLES = ("pings_by_hour_tower", "cashless_by_hour_register", "cashless_b
 DAY_SECONDS = 86400
 
 
-def _sink_order(key: str) -> list:
+def sink_order(key: str) -> list:
+    """Ascending (date, hour, key) with NULLs first: the order the hourly tables are written in."""
     return [F.col("date").asc_nulls_first(), F.col("hour").asc_nulls_first(), F.col(key).asc_nulls_first()]
 
 
@@ -77,7 +78,7 @@ def hourly_aggregates_job(spark: SparkSession, pings_path: str, cashless_path: s
     cashless = checked(spark.read.parquet(cashless_path), "cashless")
     tables = build_hourly_tables(pings, cashless, registers)
     for name, df in tables.items():
-        publish(df, f"{out_dir}/{name}", sort_by=_sink_order(hourly.HOURLY_TABLE_KEYS[name]))
+        publish(df, f"{out_dir}/{name}", sort_by=sink_order(hourly.HOURLY_TABLE_KEYS[name]))
         if stop_after == name:
             return None
     written = {name: read_back(spark, f"{out_dir}/{name}") for name in HOURLY_TABLES}

@@ -33,24 +33,34 @@ def cashless_with_tower(spark: SparkSession, root: str) -> DataFrame:
     return hourly.cashless_with_tower(read_table(spark, root, "cashless"), read_table(spark, root, "registers"))
 
 
+def _written_hourly(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Publish an hourly table sorted by (date, hour, key), NULLs first, and read it back."""
+    out = run_folder(spark, name)
+    _publish.publish(df, out, sort_by=jobs.sink_order(hourly.HOURLY_TABLE_KEYS[name]))
+    return _publish.read_back(spark, out)
+
+
 def pings_by_hour_tower(spark: SparkSession, root: str) -> DataFrame:
-    """Ping count and distinct subscribers per tower and hour."""
-    return hourly.pings_by_hour_tower(read_table(spark, root, "pings"))
+    """Ping count and distinct subscribers per tower and hour, written in key order."""
+    return _written_hourly(spark, "pings_by_hour_tower", hourly.pings_by_hour_tower(read_table(spark, root, "pings")))
 
 
 def cashless_by_hour_register(spark: SparkSession, root: str) -> DataFrame:
-    """Payment statistics per register and hour."""
-    return hourly.cashless_by_hour_register(read_table(spark, root, "cashless"))
+    """Payment statistics per register and hour, written in key order."""
+    return _written_hourly(spark, "cashless_by_hour_register",
+                           hourly.cashless_by_hour_register(read_table(spark, root, "cashless")))
 
 
 def cashless_by_hour_tower(spark: SparkSession, root: str) -> DataFrame:
-    """Spend around each tower per hour through the register dictionary."""
-    return hourly.cashless_by_hour_tower(read_table(spark, root, "cashless"), read_table(spark, root, "registers"))
+    """Spend around each tower per hour through the register dictionary, written in key order."""
+    return _written_hourly(spark, "cashless_by_hour_tower", hourly.cashless_by_hour_tower(
+        read_table(spark, root, "cashless"), read_table(spark, root, "registers")))
 
 
 def cashless_by_hour_msisdn(spark: SparkSession, root: str) -> DataFrame:
-    """Payment count and money per subscriber and hour."""
-    return hourly.cashless_by_hour_msisdn(read_table(spark, root, "cashless"))
+    """Payment count and money per subscriber and hour, written in key order."""
+    return _written_hourly(spark, "cashless_by_hour_msisdn",
+                           hourly.cashless_by_hour_msisdn(read_table(spark, root, "cashless")))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -106,10 +116,10 @@ def null_audit(spark: SparkSession, root: str) -> DataFrame:
     return quality.null_audit(*_t(spark, root, "pings", "cashless", "registers"))
 
 
-def _published_hourly(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
+def _published_hourly(spark: SparkSession, root: str, show: bool = False) -> tuple[str, DataFrame]:
     out = run_folder(spark, "hourly")
     summary = jobs.hourly_aggregates_job(spark, table_path(root, "pings"), table_path(root, "cashless"),
-                                         _t(spark, root, "registers"), out, show=False)
+                                         _t(spark, root, "registers"), out, show=show)
     return out, summary
 
 
@@ -374,12 +384,12 @@ def generate_mock_events(spark: SparkSession, root: str) -> DataFrame:
     """The generator job: one day of pings and payments written and audited."""
     out = run_folder(spark, "generated")
     return jobs.generate_mock_events(spark, *_t(spark, root, "msisdns", "towers", "registers"),
-                                     f"{out}/pings", f"{out}/cashless", RUN_DATE, show=False)
+                                     f"{out}/pings", f"{out}/cashless", RUN_DATE, show=True)
 
 
 def hourly_aggregates_job(spark: SparkSession, root: str) -> DataFrame:
-    """The processing job: the four hourly tables written, with their row counts."""
-    return _published_hourly(spark, root)[1]
+    """The processing job: the four hourly tables written and previewed, with their row counts."""
+    return _published_hourly(spark, root, show=True)[1]
 
 
 def daily_mock_etl(spark: SparkSession, root: str) -> DataFrame:
