@@ -115,15 +115,18 @@ def tower_activity_vs_spend(pings: DataFrame, cashless: DataFrame, registers: Da
     g = ["date", "hour", "cell_tower_id"]
     pb = with_time_buckets(pings)
     cb = with_time_buckets(cashless_with_tower(cashless, registers))
-    p = pb.groupBy(*g).agg(F.count(F.lit(1)).alias("ping_count"), F.count_distinct("msisdn").alias("pinging_msisdns"))
+    p = pb.groupBy(*g).agg(F.count(F.lit(1)).alias("ping_count"))
     c = cb.groupBy(*g).agg(F.count(F.lit(1)).alias("log_count"), F.sum(cents(F.col("amount"))).alias("_s"))
+    # Distinct (group, subscriber) pairs, shuffled once: counted for the presence column and
+    # semi-joined with the paying pairs for the overlap.
     pm = pb.where(F.col("msisdn").isNotNull()).select(*g, "msisdn").distinct().alias("pm")
     cm = cb.where(F.col("msisdn").isNotNull()).select(*g, "msisdn").distinct().alias("cm")
+    pinging = pm.groupBy(*g).agg(F.count(F.lit(1)).alias("pinging_msisdns"))
     on = F.col("pm.msisdn") == F.col("cm.msisdn")
     for k in g:
         on = on & F.col(f"pm.{k}").eqNullSafe(F.col(f"cm.{k}"))
     both = pm.join(cm, on, "left_semi").groupBy(*g).agg(F.count(F.lit(1)).alias("paying_pingers"))
-    j = full_outer_on(full_outer_on(p, c, g), both, g)
+    j = full_outer_on(full_outer_on(full_outer_on(p, pinging, g), c, g), both, g)
     return j.select(
         *g,
         F.coalesce("ping_count", F.lit(0)).cast("long").alias("ping_count"),
