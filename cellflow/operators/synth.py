@@ -92,11 +92,12 @@ def indexed_list(dim: DataFrame, key: str, name: str) -> tuple[DataFrame, int]:
 def generate_pings(spark: SparkSession, msisdns: DataFrame, towers: DataFrame,
                    run_date: dt.date = DEFAULT_DATE, n: int = 500_000, first: int = 0,
                    weighted_towers: bool = False,
-                   msisdn_index: tuple[DataFrame, int] | None = None) -> DataFrame:
+                   msisdn_index: tuple[DataFrame, int] | None = None,
+                   tower_index: tuple[DataFrame, int] | None = None) -> DataFrame:
     """One day of pings: ids ``first..first+n-1``; subscribers and towers drawn from the lists.
 
-    ``msisdn_index`` is the subscribers' ``indexed_list``, for a caller that draws from the same
-    list for several tables.
+    ``msisdn_index`` and ``tower_index`` are the lists' ``indexed_list``, for a caller that
+    draws from the same lists for several tables or days.
     """
     m_idx, n_m = msisdn_index or indexed_list(msisdns, "msisdn", "msisdns")
     ids = draw_ids(spark, n, first)
@@ -108,7 +109,7 @@ def generate_pings(spark: SparkSession, msisdns: DataFrame, towers: DataFrame,
     if weighted_towers:
         with_tower = weighted_pick(base, towers, "cell_tower_id", PING_SEEDS["tower"])
     else:
-        t_idx, n_t = indexed_list(towers, "cell_tower_id", "towers")
+        t_idx, n_t = tower_index or indexed_list(towers, "cell_tower_id", "towers")
         with_tower = uniform_pick(base, t_idx, n_t, PING_SEEDS["tower"], "cell_tower_id")
     out = uniform_pick(with_tower, m_idx, n_m, PING_SEEDS["msisdn"], "msisdn")
     return out.select("ping_id", "datetime", "cell_tower_id", "msisdn")
@@ -116,10 +117,11 @@ def generate_pings(spark: SparkSession, msisdns: DataFrame, towers: DataFrame,
 
 def generate_cashless(spark: SparkSession, msisdns: DataFrame, registers: DataFrame,
                       run_date: dt.date = DEFAULT_DATE, n: int = 100_000, first: int = 0,
-                      msisdn_index: tuple[DataFrame, int] | None = None) -> DataFrame:
+                      msisdn_index: tuple[DataFrame, int] | None = None,
+                      register_index: tuple[DataFrame, int] | None = None) -> DataFrame:
     """One day of payments: ids ``first..first+n-1``; subscribers and registers drawn from the lists."""
     m_idx, n_m = msisdn_index or indexed_list(msisdns, "msisdn", "msisdns")
-    r_idx, n_r = indexed_list(registers, "register_id", "registers")
+    r_idx, n_r = register_index or indexed_list(registers, "register_id", "registers")
     ids = draw_ids(spark, n, first)
     s = CASHLESS_SEEDS
     base = ids.select(

@@ -166,13 +166,16 @@ def multi_day_backfill(spark: SparkSession, msisdns: DataFrame, towers: DataFram
     """
     days = [first_date + dt.timedelta(days=i) for i in range((last_date - first_date).days + 1)]
     m_index = synth.indexed_list(msisdns, "msisdn", "msisdns")
+    t_index = synth.indexed_list(towers, "cell_tower_id", "towers")
+    r_index = synth.indexed_list(registers, "register_id", "registers")
     pings = reduce(DataFrame.unionByName, [
-        synth.generate_pings(spark, msisdns, towers, d, n_pings, first_number(d, n_pings), msisdn_index=m_index)
+        synth.generate_pings(spark, msisdns, towers, d, n_pings, first_number(d, n_pings),
+                             msisdn_index=m_index, tower_index=t_index)
         for d in days
     ])
     cashless = reduce(DataFrame.unionByName, [
         synth.generate_cashless(spark, msisdns, registers, d, n_cashless, first_number(d, n_cashless),
-                                msisdn_index=m_index)
+                                msisdn_index=m_index, register_index=r_index)
         for d in days
     ])
     publish_partitions(pings.withColumn("date", utc_date(F.col("datetime"))), f"{out_root}/pings", ["date"])
