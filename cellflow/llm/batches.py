@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellflow.sources.storage import run_folder
+
 SLICE_BYTES = 4 << 20
 
 
@@ -38,6 +40,25 @@ def map_texts(rows: DataFrame, column: str, convert: Callable[[pa.RecordBatch],
     return rows.mapInArrow(run, schema)
 
 
+def with_texts(docs: DataFrame, convert: Callable[[pa.RecordBatch], list[str | None]], given: DataFrame | None = None) -> DataFrame:
+    """The documents with new texts from `convert`, and `n_chars`, where there is one, to match; all else stays.
+
+    `given` may hold the same columns and further ones for `convert` to use.
+    """
+    names = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                texts = convert(part)
+                new = {"text": pa.array(texts, part.column("text").type)}
+                if "n_chars" in names:
+                    new["n_chars"] = pa.array([None if text is None else len(text) for text in texts]).cast(part.column("n_chars").type)
+                yield pa.RecordBatch.from_arrays([new.get(name, part.column(name)) for name in names], names=names)
+
+    return (docs if given is None else given).mapInArrow(run, docs.schema)
+
+
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The texts of a batch; a null text is empty."""
     return [text or "" for text in batch.column(column).to_pylist()]
@@ -46,3 +67,10 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
 def fold(key: Column, folds: int) -> Column:
     """A fold number from 0 to folds - 1 that depends on the key's text alone."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit(""))) % folds
+
+
+def written(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows written to the shared folder and read back, so that later steps don't compute them again."""
+    path = run_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellflow.llm.batches import map_texts, texts_of
+from cellflow.llm.batches import map_texts, texts_of, with_texts
 
 WINDOW = 10
 MAX_BROADCAST_BYTES = 4 << 20
@@ -109,28 +109,27 @@ def _merged(part: pa.RecordBatch, index: WindowIndex) -> dict[str, object]:
             "items": pa.array(items, pa.list_(pa.string()))}
 
 
-def scan(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item_key: str = "item_id", window: int = WINDOW,
-         keep_text: bool = False) -> DataFrame:
-    """One row per document: the key, `n_words`, `hits` (spans of hit words, end exclusive) and `items` (ids as text)."""
+def _scanned(docs: DataFrame, benchmark: DataFrame, item_key: str, window: int) -> DataFrame:
+    """The documents with their columns, `n_words`, `hits` and `items`."""
     items = benchmark.select(item_key, "text").where("text is not null")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // MAX_BROADCAST_BYTES
-    found = docs.select(key, "text", F.lit(0).cast("long").alias("n_words"), F.array().cast(HITS).alias("hits"),
-                        F.array().cast("array<string>").alias("items"))
+    blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // MAX_BROADCAST_BYTES
+    found = docs.select("*", F.lit(0).cast("long").alias("n_words"), F.array().cast(HITS).alias("hits"), F.array().cast("array<string>").alias("items"))
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         shared = docs.sparkSession.sparkContext.broadcast(WindowIndex([tuple(row) for row in own], window))
-        with_text = keep_text or block + 1 < blocks
 
-        def convert(part: pa.RecordBatch, shared=shared, with_text=with_text) -> dict[str, object]:
-            text = {"text": part.column("text")} if with_text else {}
-            return {key: part.column(key), **text, **_merged(part, shared.value)}
+        def convert(part: pa.RecordBatch, shared=shared) -> dict[str, object]:
+            return {name: part.column(name) for name in part.schema.names} | _merged(part, shared.value)
 
-        text = "text string, " if with_text else ""
-        found = map_texts(found, "text", convert, f"{key} {dict(docs.dtypes)[key]}, {text}n_words long, hits {HITS}, items array<string>")
+        found = map_texts(found, "text", convert, found.schema)
     return found
 
 
+def scan(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item_key: str = "item_id", window: int = WINDOW) -> DataFrame:
+    """One row per document: the key, `n_words`, `hits` (spans of hit words, end exclusive) and `items` (ids as text)."""
+    return _scanned(docs.select(key, "text"), benchmark, item_key, window).drop("text")
+
+
 def without_hits(text: str, hits: list[tuple[int, int]]) -> str:
     """The text without its hit words and what stands between them; spans as `scan` gives them."""
     data = text.encode("utf-8", "surrogatepass")
@@ -147,13 +146,12 @@ def without_hits(text: str, hits: list[tuple[int, int]]) -> str:
     return b"".join([*kept, data[at:]]).decode("utf-8", "surrogatepass")
 
 
-def remove(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", window: int = WINDOW) -> DataFrame:
-    """One row per document: the key and its text without benchmark passages (`text`); a null text stays null."""
-    found = scan(docs, benchmark, key, window=window, keep_text=True)
+def remove(docs: DataFrame, benchmark: DataFrame, item_key: str = "item_id", window: int = WINDOW) -> DataFrame:
+    """The documents, with all their columns, without the passages of benchmark items; a null text stays null."""
+    plain = docs.drop("n_words", "hits", "items")
 
-    def convert(part: pa.RecordBatch) -> dict[str, object]:
-        texts = [without_hits(text, [(span["start"], span["end"]) for span in hits]) if hits else text
-                 for text, hits in zip(part.column("text").to_pylist(), part.column("hits").to_pylist(), strict=True)]
-        return {key: part.column(key), "text": pa.array(texts, pa.string())}
+    def convert(part: pa.RecordBatch) -> list[str | None]:
+        return [without_hits(text, [(span["start"], span["end"]) for span in hits]) if hits else text
+                for text, hits in zip(part.column("text").to_pylist(), part.column("hits").to_pylist(), strict=True)]
 
-    return map_texts(found, "text", convert, f"{key} {dict(docs.dtypes)[key]}, text string")
+    return with_texts(plain, convert, _scanned(plain, benchmark, item_key, window))

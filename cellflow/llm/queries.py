@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellflow.llm import decontaminate, langid, pieces, secret_scan, warc
-from cellflow.llm.batches import fold
+from cellflow.llm import decontaminate, hidden_markov, langid, line_dedup, near_dup, neighbours, pieces, quality, secret_scan, warc
+from cellflow.llm.batches import fold, written
 from cellflow.sources.storage import run_folder
 from cellflow.sources.tables import read_table
 
@@ -28,6 +28,38 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return langid.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each document is fit for training, and with what probability."""
+    docs = read_table(spark, root, "documents")
+    return quality.score(docs, quality.fit(docs, read_table(spark, root, "labels")))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document by word frequencies and by a hidden Markov model, learned from four folds in five."""
+    docs = read_table(spark, root, "documents")
+    held_out = fold(F.col("doc_id"), 5) == 1
+    learned = docs.where(~held_out)
+    counts = written(hidden_markov.count_words(learned), "word-counts")
+    words = hidden_markov.know_words(counts)
+    scored = hidden_markov.score(docs, counts, words, hidden_markov.train(learned, words))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds."""
+    return line_dedup.remove_repeats(read_table(spark, root, "documents"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-duplicates of every document, named by its smallest id."""
+    return near_dup.find(read_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20."""
+    return neighbours.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document: counts per kind, all spans, and a digest of those of the first three kinds."""
     found = secret_scan.scan(read_table(spark, root, "documents"))
