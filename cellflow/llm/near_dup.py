@@ -46,7 +46,7 @@ def shingles(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     owner = np.repeat(np.arange(len(texts), dtype=np.uint64), lengths)
     place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     rolled = np.zeros(len(words), np.uint64)
-    for k in range(WORDS):  # the shingle ends at its word
+    for k in range(min(WORDS, len(words))):  # the shingle ends at its word
         rolled[k:] += _mix(words[:len(words) - k] + np.uint64(k)) * (place[k:] >= k)
     full = (place >= WORDS - 1) | (place == np.repeat(lengths, lengths) - 1) & (place < WORDS - 1)
     found, counts = np.unique(owner[full] << np.uint64(44) | _mix(rolled[full]) >> np.uint64(20), return_counts=True)

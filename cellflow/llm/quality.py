@@ -88,12 +88,13 @@ def features(found: dict[str, float], stems: set[bytes]) -> np.ndarray:
     return np.array([*{zlib.crc32(name) % (BUCKETS - 1) for name in [*names, *stems]}, BUCKETS - 1], np.int32)
 
 
-def estimate(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> tuple[np.ndarray, dict[tuple[int, ...], float]]:
+def estimate(patterns: dict[tuple[int, ...], int], rounds: int = 300, trust: float = 1.0) -> tuple[np.ndarray, dict[tuple[int, ...], float]]:
     """Expectation-maximisation over vote patterns and their counts; the last voter is people's judgement.
 
     Returns the probability of each vote (last axis) by voter and class, and each pattern's posterior of being unfit.
     A missing vote says nothing. It starts from people's judgement where there is one, else from the belief that
-    any vote for UNFIT is more likely right than wrong.
+    any vote for UNFIT is more likely right than wrong. `trust` weighs the prior belief that a voter calls one fit
+    document in a hundred unfit; without it, a defect that one voter alone sees would look like that voter's errors.
     """
     seen = np.array([*patterns])
     n = np.array([*patterns.values()], float)
@@ -105,6 +106,8 @@ def estimate(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> tuple[np
         for vote in (UNFIT, FIT):
             for kind, part in ((0, 1 - unfit), (1, unfit)):
                 chance[:, kind, vote] = ((seen == vote) * (n * part)[:, None]).sum(axis=0) + 0.1
+        chance[:, 0, FIT] += trust * n.sum()
+        chance[:, 0, UNFIT] += trust * n.sum() / 100
         chance /= chance.sum(axis=2, keepdims=True)
         chance[:, :, NO_VOTE] = 1
         logs = np.log(chance)[np.arange(seen.shape[1])[:, None], :, seen.T].sum(axis=0)
@@ -117,6 +120,8 @@ def train_scorer(rows: list[np.ndarray], targets: np.ndarray, rounds: int = 150,
     """Logistic regression on binary features with probabilities as targets, by gradient steps scaled per weight."""
     owner = np.repeat(np.arange(len(rows)), [*map(len, rows)])
     used = np.concatenate(rows)
+    shared = np.bincount(used, minlength=BUCKETS)[used] >= 3  # what fewer documents have tells nothing
+    owner, used = owner[shared], used[shared]
     weights, past = np.zeros(BUCKETS), np.full(BUCKETS, 1e-4)
     for _ in range(rounds):
         given = 1 / (1 + np.exp(-np.clip(np.bincount(owner, weights[used], len(rows)), -30, 30)))
