@@ -32,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     g.add_argument("--ref-root", required=True, help="folder holding msisdns, towers and registers")
     g.add_argument("--pings-out", required=True)
     g.add_argument("--cashless-out", required=True)
+    g.add_argument("--first", type=int, default=0, help="number of the first event of each kind")
     g.add_argument("--date", type=_date, default=synth.DEFAULT_DATE)
     g.add_argument("--n-pings", type=int, default=500_000)
     g.add_argument("--n-cashless", type=int, default=100_000)
@@ -66,9 +67,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"cellflow-{args.command}").getOrCreate()
     if args.command == "generate":
         ref = [spark.read.parquet(f"{args.ref_root}/{n}") for n in ("msisdns", "towers", "registers")]
-        first = jobs.first_number(args.date, args.n_pings)
         report = jobs.generate_mock_events(spark, *ref, args.pings_out, args.cashless_out, args.date,
-                                           args.n_pings, args.n_cashless, first=first)
+                                           args.n_pings, args.n_cashless, first=args.first)
     elif args.command == "process":
         registers = spark.read.parquet(args.registers)
         if args.date is None:

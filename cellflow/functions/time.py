@@ -18,8 +18,10 @@ SECONDS_PER_DAY = 86400
 
 def _epoch_seconds(ts: Column, ntz: bool = False) -> Column:
     if ntz:
-        # An NTZ value carries UTC wall-clock fields; re-read them as a UTC instant.
-        ts = F.to_utc_timestamp(ts.cast("timestamp"), F.current_timezone())
+        # An NTZ value carries UTC wall-clock fields. They are read one by one: a cast to an instant would
+        # go through the session's time zone, whose daylight-saving gap has no such times.
+        return (F.unix_date(ts.cast("date")).cast("long") * SECONDS_PER_DAY + F.hour(ts) * SECONDS_PER_HOUR
+                + F.minute(ts) * 60 + F.second(ts))
     return F.unix_seconds(ts)
 
 

@@ -3,7 +3,7 @@
 Each table is one grouped aggregate over ``(date, hour, key)`` with UTC buckets. NULL keys
 and NULL hours form their own groups. Money is summed exactly in integer cents; the mean is
 rounded half away from zero to the cent. Percentiles use Spark's bounded-memory
-``percentile_approx`` sketch with accuracy 10,000, which is exact for groups of up to 10,000
+``percentile_approx`` sketch with accuracy 20,000, which is exact for groups of up to 10,000
 amounts and otherwise within n/10,000 ranks.
 
 Plans: each aggregate is a partial (map-side) aggregate, a hash shuffle on the group keys and
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from cellflow.functions.money import cents, cents_to_amount, rounded_mean_cents
 from cellflow.functions.time import with_time_buckets
 
-PERCENTILE_ACCURACY = 10000
+# Twice the largest group that must be exact: the sketch may halve what it keeps while it merges.
+PERCENTILE_ACCURACY = 20_000
 
 PINGS_BY_HOUR_TOWER_COLUMNS = ["date", "hour", "cell_tower_id", "ping_count", "distinct_msisdns"]
 CASHLESS_BY_HOUR_REGISTER_COLUMNS = [
@@ -146,10 +147,3 @@ def cashless_by_hour_msisdn(cashless: DataFrame) -> DataFrame:
     return _cashless_by_hour(
         cashless, "msisdn", [], CASHLESS_BY_HOUR_MSISDN_COLUMNS, with_min=False, with_pct=False
     )
-
-
-def sort_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Ascending (date, hour, key) with NULLs first: the order the hourly tables are written in."""
-    return df.orderBy(
-        F.col("date").asc_nulls_first(), F.col("hour").asc_nulls_first(), F.col(key).asc_nulls_first()
-    )

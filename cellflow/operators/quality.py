@@ -61,7 +61,8 @@ def dedupe(df: DataFrame, id_col: str) -> DataFrame:
 
 
 def _known_keys(dim: DataFrame, key: str) -> DataFrame:
-    return dim.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct().withColumn("_known", F.lit(True))
+    """The list's keys, shuffled once more by key: Spark splits a hot key only where a shuffle feeds the join."""
+    return dim.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct().repartition("_k").withColumn("_known", F.lit(True))
 
 
 def _split_by_reason(df: DataFrame, dim: DataFrame, key: str, null_checks: list[tuple[str, str]],
@@ -208,7 +209,7 @@ def hour_of_day_profile(pings: DataFrame, cashless: DataFrame) -> DataFrame:
         total = F.sum("row_count").over(Window.partitionBy(F.lit(1)))
         return full.select(
             F.lit(name).alias("table_name"), "hour_of_day", "row_count",
-            (F.col("row_count") / total).alias("share"),
+            F.try_divide("row_count", total).alias("share"),
         )
 
     return one(pings, "pings").unionByName(one(cashless, "cashless"))

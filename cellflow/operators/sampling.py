@@ -14,12 +14,12 @@ from cellflow.functions.prefix import exclusive_running_sum
 
 # Rows emitted per generator step when a key's repeats are expanded into indexes.
 PIECE_ROWS = 1 << 20
-# Scale of the exact decimal used to sum weights.
-WEIGHT_DECIMAL = "decimal(38,9)"
+# Decimal places that exact sums of weights may need, the fewest that fit all weights are taken.
+WEIGHT_SCALES = (3, 9, 15, 21, 27)
 
 
 class WeightError(ValueError):
-    """Weights are negative or sum to zero."""
+    """Weights are negative, sum to zero, or have too many digits for an exact sum."""
 
 
 def dense_index(dim: DataFrame, key: str, idx_col: str = "idx") -> DataFrame:
@@ -37,6 +37,7 @@ def dense_index(dim: DataFrame, key: str, idx_col: str = "idx") -> DataFrame:
         key, "_start", "_n",
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / PIECE_ROWS).cast("long"))).alias("_p"),
     )
+    pieces = pieces.repartition("_start", "_p")  # the pieces of a hot key go to different tasks
     lo = F.col("_start") + F.col("_p") * PIECE_ROWS
     hi = F.least(F.col("_start") + F.col("_n"), lo + PIECE_ROWS) - 1
     return pieces.select(key, F.explode(F.sequence(lo, hi)).alias(idx_col))
@@ -67,10 +68,17 @@ def weight_bounds(df: DataFrame, key: str, weight_col: str = "weight") -> tuple[
     """Rows with ``_w_lower`` (exclusive running weight) and ``_w_upper``, and the total weight.
 
     Rows are ordered by ``key``. A NULL weight counts as 0. Sums are exact decimals, so the
-    upper bound of one row equals the lower bound of the next. Fails on a negative weight or
-    a zero total.
+    upper bound of one row equals the lower bound of the next. Fails on a negative weight, on
+    a zero total, and on weights with more digits than an exact decimal sum holds.
     """
-    w = F.coalesce(F.col(weight_col).cast(WEIGHT_DECIMAL), F.lit(0).cast(WEIGHT_DECIMAL))
+    given = F.col(weight_col).cast("double")
+    changed = [F.count_if(~F.coalesce(given.cast(f"decimal(38,{scale})").cast("double") == given, given.isNull())).alias(f"s{scale}")
+               for scale in WEIGHT_SCALES]
+    checks = df.agg(*changed).first()
+    scale = next((scale for scale in WEIGHT_SCALES if not checks[f"s{scale}"]), None)
+    if scale is None:
+        raise WeightError(f"weights in {weight_col!r} span too many digits for an exact sum")
+    w = F.coalesce(given.cast(f"decimal(38,{scale})"), F.lit(0).cast(f"decimal(38,{scale})"))
     stats = df.agg(F.count_if(F.col(weight_col) < 0).alias("neg"), F.sum(w).alias("total")).first()
     if stats["neg"]:
         raise WeightError(f"{stats['neg']} negative weight(s) in {weight_col!r}")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cellflow.functions.time import utc_date, with_time_buckets
 from cellflow.operators import hourly, quality, synth
 from cellflow.sources.checked import checked
-from cellflow.sources.publish import publish, publish_partitions, read_back
+from cellflow.sources.publish import on_dates, publish, publish_date, publish_partitions, read_back
 from cellflow.sources.reference import require_reference
 
 HOURLY_TABLES = ("pings_by_hour_tower", "cashless_by_hour_register", "cashless_by_hour_tower",
@@ -134,18 +134,22 @@ def date_partitioned_processing(spark: SparkSession, pings: DataFrame, cashless:
     tables = build_hourly_tables(on_date(pings, run_date), on_date(cashless, run_date), registers)
     for name, df in tables.items():
         key = hourly.HOURLY_TABLE_KEYS[name]
-        publish_partitions(df.sortWithinPartitions("hour", key), f"{out_root}/{name}", ["date"])
+        publish_date(df.sortWithinPartitions("hour", key), f"{out_root}/{name}", run_date)
     return partition_counts(spark, out_root, [run_date])
 
 
 def partition_counts(spark: SparkSession, out_root: str, dates: list[dt.date] | None = None) -> DataFrame:
-    """table_name, date, row_count of each date partition of the four hourly tables."""
+    """table_name, date, row_count of each date partition of the four hourly tables; 0 for an asked date without rows."""
     parts = []
+    asked = None if dates is None else spark.createDataFrame([(date,) for date in dates], "date date")
     for name in HOURLY_TABLES:
         df = spark.read.parquet(f"{out_root}/{name}")
         if dates is not None:
             df = df.where(F.col("date").isin([F.lit(d) for d in dates]))
-        parts.append(df.groupBy("date").agg(F.count(F.lit(1)).alias("row_count"))
+        counts = df.groupBy("date").agg(F.count(F.lit(1)).alias("row_count"))
+        if asked is not None:
+            counts = asked.join(counts, "date", "left").fillna(0, ["row_count"])
+        parts.append(counts
                      .select(F.lit(name).alias("table_name"), "date", "row_count"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -203,9 +207,8 @@ def fold_ping_batch(spark: SparkSession, state_root: str, batch: DataFrame, batc
         {"date": utc_date(F.col("datetime")), "batch": F.lit(batch_id)}
     )
     publish_partitions(staged, facts_path, ["date", "batch"])
-    touched = (read_back(spark, facts_path).where(F.col("batch") == batch_id)
-               .select(F.col("date").alias("_touched")).distinct())
-    facts = read_back(spark, facts_path).join(touched, F.col("date").eqNullSafe(F.col("_touched")), "left_semi")
+    touched = read_back(spark, facts_path).where(F.col("batch") == batch_id).select("date").distinct().collect()
+    facts = on_dates(read_back(spark, facts_path), [row["date"] for row in touched])
     refreshed = hourly.pings_by_hour_tower(facts.drop("date", "batch"))
     publish_partitions(refreshed, table_path, ["date"])
     return read_back(spark, table_path).select(*hourly.PINGS_BY_HOUR_TOWER_COLUMNS)
@@ -223,5 +226,5 @@ def storage_position(df: DataFrame) -> DataFrame:
     per_file = with_meta.groupBy("_file").agg(F.count(F.lit(1)).alias("_fn"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("_file", F.coalesce(F.sum("_fn").over(before), F.lit(0)).alias("_foff"))
-    return (with_meta.join(offsets, "_file")
+    return (with_meta.join(F.broadcast(offsets), "_file")
             .withColumn("_pos", F.col("_foff") + F.col("_ri")).drop("_file", "_ri", "_foff"))

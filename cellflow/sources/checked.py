@@ -2,7 +2,8 @@
 
 A load fails naming the first missing or mistyped column; otherwise it returns exactly the
 required columns in their declared order, every row kept. Key columns may be integers or
-strings; integer keys are widened to bigint. Numeric amounts are read as double.
+strings. Numeric amounts are read as double. The schema report accepts a little more than a load:
+int keys and timestamps without a zone.
 """
 
 from __future__ import annotations
@@ -27,20 +28,18 @@ REQUIRED_COLUMNS = {
     ],
 }
 
-_INTEGRAL = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
-
 
 class SchemaError(ValueError):
     """A required column is missing or has a type that is not accepted."""
 
 
-def accepted(kind: str, dtype: T.DataType) -> bool:
+def accepted(kind: str, dtype: T.DataType, for_load: bool = True) -> bool:
     if kind == KEY:
-        return isinstance(dtype, _INTEGRAL + (T.StringType,))
+        return isinstance(dtype, (T.LongType, T.StringType)) or not for_load and isinstance(dtype, T.IntegerType)
     if kind == TEXT:
         return isinstance(dtype, T.StringType)
     if kind == TIME:
-        return isinstance(dtype, (T.TimestampType, T.TimestampNTZType))
+        return isinstance(dtype, T.TimestampType) or not for_load and isinstance(dtype, T.TimestampNTZType)
     return isinstance(dtype, T.NumericType)
 
 
@@ -53,9 +52,7 @@ def find_column(df: DataFrame, name: str) -> T.StructField | None:
 
 def _cast(field: T.StructField, kind: str, name: str):
     c = F.col(f"`{field.name}`")
-    if kind == KEY and isinstance(field.dataType, _INTEGRAL):
-        c = c.cast("long")
-    elif kind == NUMBER:
+    if kind == NUMBER:
         c = c.cast("double")
     return c.alias(name)
 
@@ -86,7 +83,7 @@ def schema_report(tables: dict[str, DataFrame]) -> list[tuple]:
         for name, kind in required:
             field = find_column(df, name) if df is not None else None
             found = field.dataType.simpleString() if field is not None else None
-            rows.append((table, name, found, field is not None and accepted(kind, field.dataType)))
+            rows.append((table, name, found, field is not None and accepted(kind, field.dataType, for_load=False)))
     return rows
 
 

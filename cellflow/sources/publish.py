@@ -1,19 +1,29 @@
 """Publishing tables as Parquet folders and checking commit markers.
 
-A write replaces the whole folder. Spark's file committer stages output in a temporary
-subfolder and moves it into place at job commit, then writes the ``_SUCCESS`` marker, so a
-reader of a committed folder never sees a half-finished write. Readers always read the
+A write replaces the whole folder. Where a table stands already, the new one is first computed in
+full in the shared run folder, so a job that fails leaves the old table as it was. Spark's file
+committer moves output into place at job commit, then writes the ``_SUCCESS`` marker, so a reader
+of a committed folder never sees a half-finished write. Readers always read the
 published files back rather than reusing the in-memory lineage.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cellflow.sources.storage import run_folder
 
 
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
             sort_by: list | None = None) -> None:
-    """Write ``df`` to ``path`` as Parquet, replacing what was there."""
+    """Write ``df`` to ``path`` as Parquet, replacing what was there once ``df`` is computed."""
+    if exists(df.sparkSession, path):
+        staged = run_folder(df.sparkSession, "staged")
+        df.write.parquet(staged)
+        df = df.sparkSession.read.schema(df.schema).parquet(staged)
     if sort_by:
         df = df.orderBy(*sort_by)
     w = df.write.mode("overwrite")
@@ -24,13 +34,18 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 def publish_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions of ``path`` that ``df`` holds rows for, keeping all others."""
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
+def publish_date(df: DataFrame, path: str, date: dt.date) -> None:
+    """Replace the partition of ``date``, a column of ``df``, even when ``df`` has no rows for it."""
+    df.drop("date").write.mode("overwrite").parquet(f"{path}/date={date.isoformat()}")
+
+
+def on_dates(df: DataFrame, dates: list[dt.date | None]) -> DataFrame:
+    """Rows of the given dates, as literals that let Spark skip the partitions of all others."""
+    some = F.col("date").isin([date for date in dates if date is not None])
+    return df.where(some | F.col("date").isNull() if None in dates else some)
 
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:

@@ -16,7 +16,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as Parquet under ``root``."""
     return spark.read.parquet(table_path(root, name))
-
-
-def read_tables(spark: SparkSession, root: str, *names: str) -> tuple[DataFrame, ...]:
-    return tuple(read_table(spark, root, n) for n in names)

@@ -20,32 +20,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cellflow.functions.money import cents, cents_to_amount, rounded_mean_cents
 from cellflow.functions.time import with_time_buckets
-from cellflow.operators.analytics import exact_percentiles
 from cellflow.operators.hourly import (
     CASHLESS_BY_HOUR_REGISTER_COLUMNS,
     CASHLESS_BY_HOUR_TOWER_COLUMNS,
     PINGS_BY_HOUR_TOWER_COLUMNS,
     cashless_with_tower,
 )
-from cellflow.sources.publish import publish_partitions
+from cellflow.sources.publish import exists, on_dates, publish_partitions
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
-def _earlier(spark: SparkSession, path: str, batch_id: int, dates: DataFrame) -> DataFrame | None:
-    df = _read(spark, path)
-    if df is None:
-        return None
-    df = df.where(F.col("batch") < batch_id)
-    return df.join(dates, df["date"].eqNullSafe(dates["_d"]), "left_semi")
+def _state(spark: SparkSession, path: str, schema: StructType, dates: list) -> DataFrame:
+    """State kept under ``path`` for the given dates; empty while no batch had rows for it."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return on_dates(spark.read.schema(schema).parquet(path), dates)
 
 
 class HourlyStreamSpec:
@@ -78,7 +70,7 @@ def _fold_batch(spec: HourlyStreamSpec, root: str, batch: DataFrame, batch_id: i
     rows = rows.persist()
     try:
         g = spec.groups
-        dates = rows.select(F.col("date").alias("_d")).distinct()
+        dates = [row["date"] for row in rows.select("date").distinct().collect()]
         tag = {"batch": F.lit(batch_id)}
         aggs = [F.count(F.lit(1)).alias("rows")]
         if spec.money:
@@ -88,31 +80,33 @@ def _fold_batch(spec: HourlyStreamSpec, root: str, batch: DataFrame, batch_id: i
         for col in spec.distinct:
             pairs_path = f"{root}/state/pairs_{col}"
             pairs = rows.where(F.col(col).isNotNull()).select(*g, F.col(col).alias("v")).distinct()
-            seen = _earlier(spark, pairs_path, batch_id, dates)
-            if seen is not None:
-                on = [pairs[k].eqNullSafe(seen[k]) for k in g] + [pairs["v"] == seen["v"]]
-                pairs = pairs.join(seen, on, "left_anti")
+            schema = pairs.withColumns(tag).schema
+            seen = _state(spark, pairs_path, schema, dates).where(F.col("batch") < batch_id)
+            on = [pairs[k].eqNullSafe(seen[k]) for k in g] + [pairs["v"] == seen["v"]]
+            pairs = pairs.join(seen, on, "left_anti")
             publish_partitions(pairs.withColumns(tag), pairs_path, ["date", "batch"])
-            fresh = _read(spark, pairs_path).where(F.col("batch") == batch_id).groupBy(*g).agg(
+            fresh = _state(spark, pairs_path, schema, dates).where(F.col("batch") == batch_id).groupBy(*g).agg(
                 F.count(F.lit(1)).alias(f"new_{col}")
             )
             deltas = deltas.join(fresh, [deltas[k].eqNullSafe(fresh[k]) for k in g], "left").select(
                 *[deltas[k] for k in g], *[c for c in deltas.columns if c not in g], fresh[f"new_{col}"]
             )
-        publish_partitions(deltas.withColumns(tag), f"{root}/state/deltas", ["date", "batch"])
+        deltas = deltas.withColumns(tag)
+        publish_partitions(deltas, f"{root}/state/deltas", ["date", "batch"])
+        schemas = {"deltas": deltas.schema}
         if spec.money:
-            values = rows.where(F.col("_c").isNotNull()).groupBy(*g, "_c").agg(F.count(F.lit(1)).alias("k"))
-            publish_partitions(values.withColumns(tag), f"{root}/state/values", ["date", "batch"])
-        _refresh_result(spec, root, dates, batch_id)
+            values = rows.where(F.col("_c").isNotNull()).groupBy(*g, "_c").agg(F.count(F.lit(1)).alias("k")).withColumns(tag)
+            publish_partitions(values, f"{root}/state/values", ["date", "batch"])
+            schemas["values"] = values.schema
+        _refresh_result(spark, spec, root, dates, batch_id, schemas)
     finally:
         rows.unpersist()
 
 
-def _refresh_result(spec: HourlyStreamSpec, root: str, dates: DataFrame, batch_id: int) -> None:
-    spark = dates.sparkSession
+def _refresh_result(spark: SparkSession, spec: HourlyStreamSpec, root: str, dates: list, batch_id: int,
+                    schemas: dict[str, StructType]) -> None:
     g = spec.groups
-    deltas = _read(spark, f"{root}/state/deltas").where(F.col("batch") <= batch_id)
-    deltas = deltas.join(dates, deltas["date"].eqNullSafe(dates["_d"]), "left_semi")
+    deltas = _state(spark, f"{root}/state/deltas", schemas["deltas"], dates).where(F.col("batch") <= batch_id)
     aggs = [F.sum("rows").alias("rows")]
     aggs += [F.coalesce(F.sum(f"new_{c}"), F.lit(0)).cast("long").alias(_distinct_name(c)) for c in spec.distinct]
     if spec.money:
@@ -120,8 +114,7 @@ def _refresh_result(spec: HourlyStreamSpec, root: str, dates: DataFrame, batch_i
                  F.max("max_c").alias("_max")]
     table = deltas.groupBy(*g).agg(*aggs)
     if spec.money:
-        values = _read(spark, f"{root}/state/values").where(F.col("batch") <= batch_id)
-        values = values.join(dates, values["date"].eqNullSafe(dates["_d"]), "left_semi")
+        values = _state(spark, f"{root}/state/values", schemas["values"], dates).where(F.col("batch") <= batch_id)
         expanded = values.groupBy(*g, "_c").agg(F.sum("k").alias("k"))
         pct = _weighted_percentiles(expanded, g)
         table = table.join(pct, [table[k].eqNullSafe(pct[k]) for k in g], "left").select(

@@ -67,10 +67,15 @@ def test_late_rows_blocks_do_not_change_the_answer(spark, odd):
 
 def test_checked_load_fails_on_missing_or_mistyped(spark):
     t = dt.datetime(2024, 3, 10, 12, 0, 0)
-    ok = spark.createDataFrame([("P-1", t, 5, 7)], "ping_id string, datetime timestamp, CELL_TOWER_ID int, msisdn bigint")
+    ok = spark.createDataFrame([("P-1", t, 5, 7)], "ping_id string, datetime timestamp, CELL_TOWER_ID bigint, msisdn bigint")
     out = checked.checked(ok, "pings")
     assert out.columns == ["ping_id", "datetime", "cell_tower_id", "msisdn"]
     assert dict(out.dtypes)["cell_tower_id"] == "bigint"
+    for other in ("int", "smallint", "double"):
+        with pytest.raises(checked.SchemaError):
+            checked.checked(ok.withColumn("CELL_TOWER_ID", F.col("CELL_TOWER_ID").cast(other)), "pings")
+    with pytest.raises(checked.SchemaError):
+        checked.checked(ok.withColumn("datetime", F.col("datetime").cast("timestamp_ntz")), "pings")
     missing = ok.drop("msisdn")
     with pytest.raises(checked.SchemaError):
         checked.checked(missing, "pings")
