@@ -15,10 +15,10 @@ learn from, the heuristics' own votes decide: any vote for `UNFIT` rejects.
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -50,17 +50,18 @@ CAPITALS, SMALL, DIGITS = bytes(range(65, 91)), bytes(range(97, 123)), bytes(ran
 
 @dataclass(frozen=True)
 class QualityModel:
-    stems: frozenset[bytes]
+    stems: frozenset[int]  # hashes of the stems that mark abuse
     rates: dict[str, tuple[float, float]]  # how often each voter says UNFIT on fit and on unfit documents
     weights: np.ndarray | None  # of the hashed features, the last one is the constant
 
 
-def _stems(words: set[bytes]) -> set[bytes]:
-    return {word[:n] for word in words for n in STEM_LENGTHS if len(word) >= n}
+def _stems(words: set[bytes]) -> set[int]:
+    """Hashes of the words' stems."""
+    return set(map(crc32, {word[:n] for word in words for n in STEM_LENGTHS if len(word) >= n}))
 
 
-def measures(text: str, abusive: frozenset[bytes]) -> tuple[dict[str, float], set[bytes]]:
-    """The measures named in LIMITS, and the document's word stems."""
+def measures(text: str, abusive: frozenset[int]) -> tuple[dict[str, float], set[int]]:
+    """The measures named in LIMITS, and the hashes of the document's word stems."""
     data = text.encode("utf-8", "surrogatepass")
     words = data.split()
     count = lambda kind: len(data) - len(data.translate(None, kind))
@@ -81,11 +82,11 @@ def votes(found: dict[str, float]) -> tuple[int, ...]:
                  for name, (fit, unfit) in LIMITS.items())
 
 
-def features(found: dict[str, float], stems: set[bytes]) -> np.ndarray:
-    """Hashed features: stems, each measure's tenth, and each vote; the last bucket is the constant."""
+def features(found: dict[str, float], stems: set[int]) -> np.ndarray:
+    """Buckets of the features: stems, each measure's tenth, each vote, and the constant."""
     names = [b"%s=%d" % (name.encode(), min(20, int(value * 10))) for name, value in found.items()]
     names += [b"%s:%d" % (name.encode(), vote) for name, vote in zip(LIMITS, votes(found), strict=True)]
-    return np.array([*{zlib.crc32(name) % (BUCKETS - 1) for name in [*names, *stems]}, BUCKETS - 1], np.int32)
+    return np.array([*{value % (BUCKETS - 1) for value in (*map(crc32, names), *stems)}, BUCKETS - 1], np.int32)
 
 
 def estimate(patterns: dict[tuple[int, ...], int], rounds: int = 300, trust: float = 1.0) -> tuple[np.ndarray, dict[tuple[int, ...], float]]:
@@ -118,7 +119,7 @@ def estimate(patterns: dict[tuple[int, ...], int], rounds: int = 300, trust: flo
 
 def train_scorer(rows: list[np.ndarray], targets: np.ndarray, rounds: int = 150, rate: float = 0.5, decay: float = 1e-5) -> np.ndarray:
     """Logistic regression on binary features with probabilities as targets, by gradient steps scaled per weight."""
-    owner = np.repeat(np.arange(len(rows)), [*map(len, rows)])
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [*map(len, rows)])
     used = np.concatenate(rows)
     shared = np.bincount(used, minlength=BUCKETS)[used] >= 3  # what fewer documents have tells nothing
     owner, used = owner[shared], used[shared]
@@ -131,15 +132,18 @@ def train_scorer(rows: list[np.ndarray], targets: np.ndarray, rounds: int = 150,
     return weights.astype(np.float32)
 
 
-def abusive_stems(judged: list[tuple[set[bytes], bool]]) -> frozenset[bytes]:
+def abusive_stems(stems: list[np.ndarray], toxic: list[int | None]) -> frozenset[int]:
     """Stems found in at least one in a hundred abusive documents and almost never in others."""
-    counts = {True: Counter(), False: Counter()}
-    for stems, abusive in judged:
-        counts[abusive].update(stems)
-    n = {kind: max(1, sum(abusive == kind for _, abusive in judged)) for kind in (True, False)}
-    rate = {stem: found / n[True] for stem, found in counts[True].items() if found >= max(3, n[True] / 100)}
-    marked = [stem for stem in rate if counts[False][stem] / n[False] <= rate[stem] / 200]
-    return frozenset(sorted(marked, key=lambda stem: (-rate[stem], stem))[:MAX_STEMS])
+    own, others = ([found for found, mark in zip(stems, toxic, strict=True) if mark is not None and (mark == 1) == kind] for kind in (True, False))
+    if not own:
+        return frozenset()
+    marks, counts = np.unique(np.concatenate(own), return_counts=True)
+    often = counts >= max(3, len(own) / 100)
+    marks, rate = marks[often], counts[often] / len(own)
+    elsewhere, counts = np.unique(np.concatenate([*others, marks]), return_counts=True)  # each mark once more
+    rare = (counts[np.searchsorted(elsewhere, marks)] - 1) / max(1, len(others)) <= rate / 200
+    order = np.lexsort((marks[rare], -rate[rare]))[:MAX_STEMS]
+    return frozenset(marks[rare][order].tolist())
 
 
 def fit(docs: DataFrame, judged: DataFrame | None = None, key: str = "doc_id", sample_docs: int = SAMPLE_DOCS) -> QualityModel:
@@ -157,21 +161,22 @@ def fit(docs: DataFrame, judged: DataFrame | None = None, key: str = "doc_id", s
         found = [measures(text, frozenset()) for text in texts_of(part)]
         names = [*LIMITS][:-1]
         return {"measures": pa.array([[values.get(name) for name in names] for values, _ in found], pa.list_(pa.float64())),
-                "stems": pa.array([[*stems] for _, stems in found], pa.list_(pa.binary())),
+                "stems": pa.array([[*stems] for _, stems in found], pa.list_(pa.int64())),
                 "quality": part.column("quality").cast(pa.int32()), "toxic": part.column("toxic").cast(pa.int32())}
 
-    rows = map_texts(sample, "text", prepare, "measures array<double>, stems array<binary>, quality int, toxic int").toArrow().to_pylist()
+    rows = map_texts(sample, "text", prepare, "measures array<double>, stems array<long>, quality int, toxic int").toArrow()
     if len(rows) < 50:
         return QualityModel(frozenset(), {}, None)
-    stems = [set(row["stems"]) for row in rows]
-    abusive = abusive_stems([(own, row["toxic"] == 1) for own, row in zip(stems, rows, strict=True) if row["toxic"] is not None])
-    found = [{name: value for name, value in zip(LIMITS, row["measures"]) if value is not None} | {"abuse": float(len(own & abusive))}
-             for own, row in zip(stems, rows, strict=True)]
-    judgement = [NO_VOTE if row["quality"] is None and row["toxic"] is None else UNFIT if row["quality"] == 0 or row["toxic"] == 1 else FIT
-                 for row in rows]
+    judged_as = [*zip(rows["quality"].to_pylist(), rows["toxic"].to_pylist(), strict=True)]
+    stems = [own.astype(np.uint32) for part in rows["stems"].chunks for own in np.split(part.flatten().to_numpy(), np.cumsum(part.value_lengths())[:-1])]
+    abusive = abusive_stems(stems, [toxic for _, toxic in judged_as])
+    listed = np.array([*abusive], np.uint32)
+    found = [{name: value for name, value in zip(LIMITS, values) if value is not None} | {"abuse": float(np.isin(own, listed).sum())}
+             for own, values in zip(stems, rows["measures"].to_pylist(), strict=True)]
+    judgement = [NO_VOTE if quality is None and toxic is None else UNFIT if quality == 0 or toxic == 1 else FIT for quality, toxic in judged_as]
     patterns = [(*votes(values), vote) for values, vote in zip(found, judgement, strict=True)]
     chance, posterior = estimate(Counter(patterns))
-    weights = train_scorer([features(*pair) for pair in zip(found, stems, strict=True)], np.array([posterior[p] for p in patterns]))
+    weights = train_scorer([features(values, set(own.tolist())) for values, own in zip(found, stems, strict=True)], np.array([posterior[p] for p in patterns]))
     rates = {name: (float(own[0, UNFIT]), float(own[1, UNFIT])) for name, own in zip([*LIMITS, "judgement"], chance, strict=True)}
     return QualityModel(abusive, rates, weights)
 
