@@ -24,7 +24,7 @@ LONG_LINE = 10
 MIN_WORDS = 40
 #: One in so many line ends closes a chunk.
 DIVISOR = 2
-MATCHES = "_matches"
+MATCHES, PLACES = "_matches", "_places"
 
 
 def chunks_of(lines: list[bytes]) -> list[tuple[int, int]]:
@@ -79,7 +79,7 @@ def repeats(text: str, matches: list[dict[str, object]]) -> set[int]:
 def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents, with all their columns, without the passages that an earlier document or line holds."""
     kind = dict(docs.dtypes)[key]
-    plain, docs = docs, docs.select(key, "text")
+    keyed = docs.where(F.col(key).isNotNull())
 
     def cut(part: pa.RecordBatch) -> dict[str, object]:
         rows, digests, places = [], [], []
@@ -93,16 +93,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
                     places.append(start)
         return {key: part.column(key).take(pa.array(rows, pa.int64())), "digest": pa.array(digests, pa.int64()), "at": pa.array(places, pa.int32())}
 
-    chunks = written(map_texts(docs.where(F.col(key).isNotNull()), "text", cut, f"{key} {kind}, digest long, at int"), "line-chunks")
+    chunks = written(map_texts(keyed.select(key, "text"), "text", cut, f"{key} {kind}, digest long, at int"), "line-chunks")
     first = chunks.groupBy("digest").agg(F.min(F.struct(F.col(key).alias("key"), "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
     hits = (chunks.join(first.select("digest", "first"), "digest").where((F.col(key) != F.col("first.key")) | (F.col("at") != F.col("first.at")))
             .select(key, "at", F.col("first.key").alias("first_key"), F.col("first.at").alias("first_at")))
     hits = written(hits, "line-hits")
-    wanted = hits.select(F.col("first_key").alias(key), "first_at").distinct().groupBy(key).agg(F.collect_list("first_at").alias("places"))
+    wanted = hits.select(F.col("first_key").alias(key), "first_at").distinct().groupBy(key).agg(F.collect_list("first_at").alias(PLACES))
 
     def surroundings(part: pa.RecordBatch) -> dict[str, object]:
         rows, found = [], []
-        for row, (text, places) in enumerate(zip(texts_of(part), part.column("places").to_pylist(), strict=True)):
+        for row, (text, places) in enumerate(zip(texts_of(part), part.column(PLACES).to_pylist(), strict=True)):
             lines = _lines(text)
             cuts = chunks_of(lines)
             number = {start: k for k, (start, _) in enumerate(cuts)}
@@ -115,7 +115,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         return {"first_key": part.column(key).take(pa.array(rows, pa.int64())), "first_at": pa.array(at, pa.int32()),
                 "before": pa.array(before, pa.binary()), "body": pa.array(body, pa.binary()), "after": pa.array(after, pa.binary())}
 
-    firsts = map_texts(docs.join(wanted, key), "text", surroundings, f"first_key {kind}, first_at int, before binary, body binary, after binary")
+    # This join and the last one take the same rows and columns, so Spark shuffles the documents once.
+    firsts = map_texts(keyed.join(wanted, key), "text", surroundings, f"first_key {kind}, first_at int, before binary, body binary, after binary")
     matches = (hits.join(firsts, ["first_key", "first_at"]).groupBy(key)
                .agg(F.collect_list(F.struct("at", "before", "body", "after")).alias(MATCHES)))
 
@@ -126,4 +127,4 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
             texts.append(b"\n".join(line for at, line in enumerate(_lines(text)) if at not in gone).decode("utf-8", "surrogatepass") if gone else text)
         return texts
 
-    return with_texts(plain, clean, plain.join(matches, key, "left"))
+    return with_texts(docs, clean, keyed.join(matches, key, "left")).unionByName(docs.where(F.col(key).isNull()))

@@ -46,11 +46,8 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """The text of every document without the passages that an earlier one holds.
-
-    The two joins by document inside take the same rows and columns, so Spark shuffles the texts once.
-    """
-    return line_dedup.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text").where("doc_id is not null"))
+    """The text of every document without the passages that an earlier one holds."""
+    return line_dedup.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
