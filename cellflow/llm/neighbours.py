@@ -32,6 +32,8 @@ LEAF = 64
 CERTAINTY = 0.97
 BLOCK_ROWS = 20_000
 QUERY_ROWS = 2_000
+#: Vectors kept beyond the k nearest until their exact products are known.
+SPARE = 20
 
 
 def chi_square(x: np.ndarray) -> np.ndarray:
@@ -66,7 +68,7 @@ class ProjectedTree:
         leaves = leaves_of(points)
         self.order = np.concatenate(leaves)
         self.ends = np.cumsum([0, *map(len, leaves)])
-        self.vectors = vectors[self.order]
+        self.vectors = vectors[self.order].astype(np.float32)
         self.low = np.stack([points[rows].min(axis=0) for rows in leaves])
         self.high = np.stack([points[rows].max(axis=0) for rows in leaves])
 
@@ -77,20 +79,24 @@ class ProjectedTree:
         point = np.append(scaled, 0) @ self.axes
         gaps = (np.maximum(np.maximum(self.low - point, point - self.high), 0) ** 2).sum(axis=1)
         visits = np.argsort(gaps, kind="stable")
-        best = np.zeros(0)
-        rows = np.zeros(0, np.int64)
-        step = 4
-        for at in range(0, len(visits), step):
-            if len(best) == k:
-                distance = max(2 * self.longest * (self.longest - best[-1] / length), 1e-12)
+        best, rows = np.zeros(0, np.float32), np.zeros(0, np.int64)
+        rough, at, step = query.astype(np.float32), 0, 4
+        while at < len(visits):
+            if len(best) > k:
+                distance = max(2 * self.longest * (self.longest - float(best[k - 1]) / length), 1e-12)
                 if chi_square(gaps[visits[at]] / distance) >= CERTAINTY:
                     break
             new = np.concatenate([np.arange(self.ends[leaf], self.ends[leaf + 1]) for leaf in visits[at:at + step]])
-            scores = np.concatenate([best, (self.vectors[new] * query).sum(axis=1)])
-            rows = np.concatenate([rows, new])
-            top = np.argsort(-scores, kind="stable")[:k]
-            best, rows = scores[top], rows[top]
-        return self.order[rows], best
+            scores, rows = np.concatenate([best, self.vectors[new] @ rough]), np.concatenate([rows, new])
+            if len(rows) > k + SPARE:
+                top = np.argpartition(-scores, k + SPARE)[:k + SPARE]
+                scores, rows = scores[top], rows[top]
+            order = np.argsort(-scores, kind="stable")
+            best, rows = scores[order], rows[order]
+            at, step = at + step, 2 * step
+        exact = (self.vectors[rows].astype(float) * query).sum(axis=1)  # single precision only chose among them
+        top = np.argsort(-exact, kind="stable")[:k]
+        return self.order[rows[top]], exact[top]
 
 
 def _usable(vector: Column, length: int) -> Column:
