@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from cellflow.sources.storage import run_folder
 
-SLICE_BYTES = 4 << 20
+#: Scratch arrays take up to a hundred times the text, in each of an executor's Python workers.
+SLICE_BYTES = 1 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -28,7 +28,7 @@ from cellflow.llm.batches import map_texts, texts_of
 
 SPACE = "▁"
 NO_PAIR = np.iinfo(np.int32).max
-KEPT_SEGMENTS = 300_000
+KEPT_SEGMENTS = 150_000
 KEPT_LENGTH = 40
 
 
