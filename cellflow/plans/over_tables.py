@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellflow.operators import analytics, approx, daily, hourly, profiles, quality, sampling, synth
+from cellflow.operators import analytics, approx, daily, hourly, movement, profiles, quality, sampling, synth
 from cellflow.plans import jobs
 from cellflow.sources import checked as _checked
 from cellflow.sources import publish as _publish
@@ -322,6 +322,36 @@ def hourly_ping_forecast(spark: SparkSession, root: str) -> DataFrame:
     return profiles.hourly_ping_forecast(_t(spark, root, "pings"))
 
 
+def tower_handovers(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour: subscribers' moves from one tower to another."""
+    return movement.tower_handovers(_t(spark, root, "pings"))
+
+
+def subscriber_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Stays of subscribers at towers, split by gaps of more than 30 minutes."""
+    return movement.subscriber_sessions(_t(spark, root, "pings"))
+
+
+def commuter_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribers per pair of home and work tower."""
+    return movement.commuter_flows(_t(spark, root, "pings"))
+
+
+def subscriber_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each day's new subscribers who are active on later days."""
+    return movement.subscriber_retention(*_t(spark, root, "pings", "cashless"))
+
+
+def register_hour_of_week_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each register's payments in each hour of the week."""
+    return movement.register_hour_of_week_profile(_t(spark, root, "cashless"))
+
+
+def tower_spend_per_visitor(spark: SparkSession, root: str) -> DataFrame:
+    """Daily spend at a tower's registers per subscriber seen there."""
+    return movement.tower_spend_per_visitor(*_t(spark, root, "pings", "cashless", "registers"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Sampling and generation
 # ---------------------------------------------------------------------------------------------
