@@ -34,13 +34,15 @@ MAX_STEMS = 500
 UNFIT, FIT, NO_VOTE = 1, 0, 2
 #: Texts of fewer words say too little about shares of characters or words.
 LEAST_WORDS = 20
+#: Words among which repeated ones are counted; in longer runs any text repeats more.
+STRETCH = 1000
 #: Per measure: up to the first value a vote for FIT, from the second one a vote for UNFIT, in between none.
 LIMITS = {
     "symbols": (0.02, 0.25),  # symbols per word
     "capitals": (0.10, 0.30),  # share of ASCII letters
     "digits": (0.05, 0.30),  # share of all bytes
     "repeats": (0.05, 0.20),  # words equal to the one before
-    "sameness": (0.50, 0.80),  # words seen earlier in the first thousand
+    "sameness": (0.50, 0.80),  # words seen earlier in the same STRETCH, on average
     "lines": (0.25, 0.60),  # lines seen earlier
     "abuse": (0.0, 1.0),  # distinct stems that mark abuse
 }
@@ -68,10 +70,12 @@ def measures(text: str, abusive: frozenset[int]) -> tuple[dict[str, float], set[
     stems = _stems(set(data.lower().split()))
     found = {"abuse": float(len(stems & abusive))}
     if len(words) >= LEAST_WORDS:
-        n, lines, start = len(words), data.split(b"\n"), words[:1000]
+        n, lines = len(words), data.split(b"\n")
+        # The last stretch is as long as the others and overlaps the one before.
+        stretches = [words[at:at + STRETCH] for at in (max(0, min(start, n - STRETCH)) for start in range(0, n, STRETCH))]
         capitals = count(CAPITALS)
         found |= {"symbols": count(SYMBOLS) / n, "capitals": capitals / (capitals + count(SMALL) + 1), "digits": count(DIGITS) / len(data),
-                  "repeats": sum(map(bytes.__eq__, words, words[1:])) / n, "sameness": 1 - len(set(start)) / len(start),
+                  "repeats": sum(map(bytes.__eq__, words, words[1:])) / n, "sameness": 1 - sum(len(set(own)) / len(own) for own in stretches) / len(stretches),
                   "lines": 1 - len(set(lines)) / len(lines)}
     return found, stems
 

@@ -53,6 +53,12 @@ def test_quality_rejects_junk_and_keeps_prose(spark, documents, prose):
         assert quality.only_fit(docs, model).count() == sum(kept.values())
 
 
+def test_repeated_phrases_after_a_normal_start_are_seen(prose):
+    start, phrases = prose(1000, 1, 50), " ".join([prose(30, 2)] * 200)
+    found = [quality.measures(text, frozenset())[0]["sameness"] for text in (start, f"{start}\n{phrases}", prose(5500, 3, 300))]
+    assert found[0] <= quality.LIMITS["sameness"][0] and found[1] >= quality.LIMITS["sameness"][1] and found[2] <= quality.LIMITS["sameness"][0]
+
+
 def test_vote_patterns_reveal_a_careless_voter():
     draw = random.Random(5)
     patterns = Counter()
