@@ -1,8 +1,9 @@
 """Remove passages that repeat across documents, found by content-defined chunks of lines.
 
-A document is cut into chunks of lines. A rolling hash over the hashes of two neighbouring lines decides
-where a chunk ends, and a line of LONG_LINE words or more stands alone, so that a passage is cut the same
-way wherever it stands. Chunks whose hash occurs more than once point to the first occurrence (by document
+A document is cut into chunks of lines. Every line end has a rolling hash over its line and the line before,
+and of every two neighbouring ends the one with the smaller hash closes a chunk. Any six lines that occur again
+thus have two ends in common, and an equal chunk between them. Blank lines don't count for this, they open the
+next chunk. A line of LONG_LINE words or more stands alone. Chunks whose hash occurs more than once point to the first occurrence (by document
 key, then by place). There the bytes are compared, and the match grows line by line through the neighbouring
 chunks, whose outer ends depend on what stands around the passage. A match of MIN_WORDS words or more is
 removed; its first occurrence stays.
@@ -22,24 +23,25 @@ from cellflow.llm.batches import map_texts, texts_of, with_texts, written
 
 LONG_LINE = 10
 MIN_WORDS = 40
-#: One in so many line ends closes a chunk.
-DIVISOR = 2
+#: Chunks before a shared one that may be cut in another way, by what stands before the passage.
+UNSURE = 3
 MATCHES, PLACES = "_matches", "_places"
 
 
 def chunks_of(lines: list[bytes]) -> list[tuple[int, int]]:
     """First line and end of each chunk."""
-    found, start, before = [], 0, 0
-    long = [len(line.split()) >= LONG_LINE for line in lines]
+    closing, before, last = {len(lines) - 1}, 0, None
     for at, line in enumerate(lines):
-        value = xxh3_64_intdigest(line)
-        rolled = (before * 31 + value) & 0xFFFFFFFFFFFFFFFF
-        before = value
-        closes = long[at] or at + 1 == len(lines) or long[at + 1] or (rolled >> 32) % DIVISOR == 0
-        if closes:
-            found.append((start, at + 1))
-            start = at + 1
-    return found
+        if len(line.split()) >= LONG_LINE:
+            closing |= {at - 1, at}
+        if line.strip():
+            value = xxh3_64_intdigest(line)
+            rolled = (before * 31 + value) & 0xFFFFFFFFFFFFFFFF
+            if last:
+                closing.update(end for hashed, end in (last, (rolled, at)) if hashed == min(last[0], rolled))
+            before, last = value, (rolled, at)
+    ends = [at + 1 for at in sorted(closing) if at >= 0]
+    return [*zip([0, *ends], ends, strict=False)]
 
 
 def _lines(text: str) -> list[bytes]:
@@ -106,11 +108,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
             lines = _lines(text)
             cuts = chunks_of(lines)
             number = {start: k for k, (start, _) in enumerate(cuts)}
-            joined = lambda k: b"\n".join(lines[slice(*cuts[k])]) if 0 <= k < len(cuts) else None
+            joined = lambda k, end: b"\n".join(lines[cuts[k][0]:cuts[end - 1][1]]) if k < end <= len(cuts) else None
             for at in places:
                 if (k := number.get(at)) is not None:
+                    start = k  # a long line before is a chunk of its own wherever it stands
+                    while start > max(0, k - UNSURE) and len(lines[cuts[start - 1][0]].split()) < LONG_LINE:
+                        start -= 1
                     rows.append(row)
-                    found.append((at, joined(k - 1), joined(k), joined(k + 1)))
+                    found.append((at, joined(start, k), joined(k, k + 1), joined(k + 1, k + 2)))
         at, before, body, after = zip(*found, strict=True) if found else ((), (), (), ())
         return {"first_key": part.column(key).take(pa.array(rows, pa.int64())), "first_at": pa.array(at, pa.int32()),
                 "before": pa.array(before, pa.binary()), "body": pa.array(body, pa.binary()), "after": pa.array(after, pa.binary())}

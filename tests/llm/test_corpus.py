@@ -104,6 +104,18 @@ def test_repeated_passages_stay_once(documents, prose):
     assert found[8] == "" and [found[9 + k] for k in range(len(ODD))] == ODD
 
 
+def test_passages_of_short_lines_are_found_wherever_they_stand(documents, prose):
+    texts, own = [], []
+    for seed in range(100):
+        passage = prose(54, seed, 6).replace("\n", "\n\n" if seed % 2 else "\n")
+        for k in range(2):
+            around = prose(30, 1000 + 4 * seed + k, 5), prose(30, 1002 + 4 * seed + k, 5)
+            texts.append(f"{around[0]}\n{passage}\n{around[1]}")
+            own.append("\n".join(around))
+    found = {row.doc_id: row.text for row in line_dedup.remove_repeats(documents(texts)).collect()}
+    assert [k for k in range(200) if found[k] != (own if k % 2 else texts)[k]] == []
+
+
 def test_secrets_match_plain_patterns():
     draw = random.Random(2)  # the credentials below are made up for this test
     bits = ["password", "Api_Key", "TOKEN", "secret", ": ", "=", "'", "AKIA", "ABCDEFGHIJKLMNOP1234", "deadbeef" * 3, "0123456789abcdef", " ", "é", "x1", "ſecret"]
