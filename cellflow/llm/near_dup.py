@@ -6,8 +6,9 @@ keeps the shingle that came first, and a process ends once it is later than all
 then agree in a register with a chance equal to their probability Jaccard similarity.
 
 Equal texts are put together first. Registers are hashed in bands, alone and by twos. In each bucket every
-text is compared with the most central one only (the text with the fullest buckets), never with all others,
-and each such pair is verified on the shingles themselves. Verified links are joined to classes.
+text is first compared with the most central one (the text with the fullest buckets), and verified links are
+joined to classes. Then all pairs of texts that share a bucket and are still in different classes are compared.
+Each pair is verified on the shingles themselves.
 
 Words are as in `decontaminate`. Defined results: texts of fewer than five words have one shingle; texts
 without words, null ones too, are equal to each other; rows equal in key share a class.
@@ -30,6 +31,8 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 REGISTERS = BANDS * ROWS
+#: Texts of a bucket that are paired with as many others at once.
+BLOCK = 500
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -109,16 +112,33 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     joined = (pairs.join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "other"), "b").select("a", "b", "text", "other"))
 
     def compare(part: pa.RecordBatch) -> dict[str, object]:
-        n = part.num_rows
-        owner, hashes, weights = shingles([words_of(text) for name in ("text", "other") for text in texts_of(part, name)])
-        ends = np.searchsorted(owner, np.arange(2 * n + 1))
-        own = lambda k: (hashes[ends[k]:ends[k + 1]], weights[ends[k]:ends[k + 1]])
-        return {"a": part.column("a"), "b": part.column("b"), "similarity": np.array([similarity(own(k), own(k + n)) for k in range(n)])}
+        a, b = part.column("a").to_pylist(), part.column("b").to_pylist()
+        distinct = dict(zip(a + b, texts_of(part) + texts_of(part, "other"), strict=True))
+        owner, hashes, weights = shingles([*map(words_of, distinct.values())])
+        ends = np.searchsorted(owner, np.arange(len(distinct) + 1))
+        own = {node: (hashes[start:end], weights[start:end]) for node, start, end in zip(distinct, ends, ends[1:], strict=False)}
+        return {"a": part.column("a"), "b": part.column("b"), "similarity": np.array([similarity(own[x], own[y]) for x, y in zip(a, b, strict=True)])}
 
     kind = dict(pairs.dtypes)["a"]
     return map_texts(joined, "text", compare, f"a {kind}, b {kind}, similarity double").where(F.col("similarity") >= SIMILARITY).select("a", "b")
 
 
+def _across(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """All pairs (a, b), a < b, of nodes that share a bucket but no class.
+
+    Full buckets are paired block by block, so that no task has all pairs of one bucket.
+    """
+    members = members.select("node", "bucket").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    members = written(members.join(mixed.select("bucket", blocks.alias("blocks")), "bucket")
+                      .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")), "mixed-buckets")
+    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = members.select("bucket", F.col("block").alias("i"), others.alias("j"), F.col("node").alias("a"), F.col("root").alias("root_a"))
+    right = members.select("bucket", others.alias("i"), F.col("block").alias("j"), F.col("node").alias("b"), F.col("root").alias("root_b"))
+    return left.join(right, ["bucket", "i", "j"]).where("a < b and root_a <> root_b").select("a", "b").distinct()
+
+
 def find(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row per document: the key and `class_id`, the smallest key among its near-duplicates and itself."""
     kind = dict(docs.dtypes)[key]
@@ -154,6 +174,10 @@ def find(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     rest = (pairs.join(best, ["a", "b"], "left_anti").join(root_of("a"), "a", "left").join(root_of("b"), "b", "left")
             .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
     roots = classes(links.union(_verified(rest, texts)))
+    # Last all others that could still join two classes.
+    checked = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    across = written(_across(members, roots).join(checked, ["a", "b"], "left_anti"), "across")
+    roots = classes(roots.toDF("a", "b").union(_verified(across, texts)))
     groups = groups.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("class_id"))
     return signed.select(key, "digest").join(groups, "digest").select(key, "class_id")
 

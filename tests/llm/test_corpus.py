@@ -152,6 +152,22 @@ def test_near_duplicates_match_all_pairs(documents, prose):
     assert sorted(row.doc_id for row in kept.collect()) == sorted(set(root)) and kept.columns == docs.columns
 
 
+def test_edited_copies_without_their_original_match_all_pairs(documents, prose):
+    draw, words, texts = random.Random(6), prose(100, 5).split(), []
+    for copy in range(300):
+        changed = [*words]
+        for at in draw.sample(range(100), 2):
+            changed[at] = f"new{copy}at{at}"
+        texts.append(" ".join(changed))
+    sets = [near_dup.shingles([decontaminate.words_of(text)])[1:] for text in texts]
+    root = [*range(len(texts))]
+    for a in range(len(texts)):
+        for b in range(a):
+            if root[a] != root[b] and near_dup.similarity(sets[a], sets[b]) >= near_dup.SIMILARITY:
+                root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+    assert {row.doc_id: row.class_id for row in near_dup.find(documents(texts)).collect()} == dict(enumerate(root))
+
+
 def test_registers_estimate_the_similarity(prose):
     a, b = prose(400, 1).split(), prose(400, 1).split()
     b[:60] = prose(60, 2).split()
