@@ -7,12 +7,30 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellflow.llm import decontaminate, hidden_markov, langid, line_dedup, near_dup, neighbours, pieces, quality, secret_scan, warc
+from cellflow.llm import (
+    decontaminate,
+    hard_negatives,
+    hidden_markov,
+    langid,
+    line_dedup,
+    near_dup,
+    neighbours,
+    pieces,
+    quality,
+    secret_scan,
+    token_files,
+    warc,
+    whitening,
+)
 from cellflow.llm.batches import fold, written
+from cellflow.llm.vectors import finite, scaled
 from cellflow.sources.storage import run_folder
 from cellflow.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
+COMPONENTS = 32
 
 
 def piece_model_path() -> str:
@@ -91,3 +109,32 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     manifest = warc.write(read_table(spark, root, "pages"), run_folder(spark, "archives"))
     return warc.read(spark, manifest, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of every document written to packed files and read back: their place, number and checksum."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    manifest = token_files.write(read_table(spark, root, "documents"), run_folder(spark, "token-ids"), tokenizer, END_ID)
+    return token_files.read(spark, manifest).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                                                    F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector on the leading principal components, scaled to unit variance: a row per component."""
+    vectors = finite(read_table(spark, root, "embeddings"), "embedding").select("vec_id", scaled("embedding", 64, 1_000_000).alias("x"))
+    model = whitening.fit(vectors, "x", COMPONENTS)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    whitened = whitening.whiten(vectors, "x", model)
+    error = whitening.identity_error(whitened, model)
+    shares = F.array(*[F.lit(float(share)) for share in model.variances / model.total_variance]) if len(model.variances) else F.array().cast("array<double>")
+    rows = whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), F.col("deviation").cast("long").alias("deviation"),
+                       "whitened", F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def hard_negative_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The hardest negatives of every hundredth vector beside each of its five nearest positives; a seventh of the labels are moved on by one."""
+    vectors = finite(read_table(spark, root, "embeddings"), "embedding")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.select("vec_id", label.alias("label"), scaled("embedding", 256).alias("vector")), F.col("vec_id") % 100 == 0)
