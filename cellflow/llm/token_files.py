@@ -18,11 +18,11 @@ repeated task leaves at most a file that the manifest doesn't list.
 from __future__ import annotations
 
 import json
-import re
 import struct
 import uuid
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -32,15 +32,15 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from cellflow.llm.batches import slices, texts_of
 
 BLOCK = 512
 #: Ids after which a task goes on in a new file.
 FILE_IDS = 1 << 26
-#: Memory for distinct words and their ids, and what a short word takes of it.
-KNOWN_BYTES, WORD_BYTES = 128 << 20, 200
+#: Distinct words (about 200 bytes each) whose ids a Python process keeps before it starts anew.
+KNOWN_WORDS = 300_000
 #: Ids of a word and their width in bits, by selector.
 COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 0])
 WIDTHS = np.array([60, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 60])
@@ -54,47 +54,57 @@ READ_WORDS = 1 << 18
 class WordTokenizer:
     """Encodes whole texts with a tokenizer that never joins what white space parts, each distinct word once.
 
-    Words of printable ASCII go straight to the tokenizer's model, since its normalizer and byte mapping act on
-    such characters one by one; all others take the whole way, whose fixed cost is several times as high.
+    New words are split by the tokenizer's own normalizer and pattern, and each distinct part goes to its model. This
+    is done for words of Latin letters and ASCII signs, on which all Unicode versions agree. Other words, and all
+    words of tokenizers with other steps, take the tokenizer's whole way, whose fixed cost is several times as high.
     """
 
     END = "\n"  # stands for the end of a text; no word is equal to it
-    PLAIN = re.compile("[!-~]+")
+    LATIN = "\u0250"  # first character after the Latin letters
 
     def __init__(self, path: str, end_id: int) -> None:
         self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
         with open(path, encoding="utf-8") as file:
-            first, *rest = json.load(file)["pre_tokenizer"].get("pretokenizers") or [{}]
+            first, *rest = (json.load(file)["pre_tokenizer"] or {}).get("pretokenizers") or [{}]
         split = first.get("invert") and first["behavior"] == "Removed" and [part["type"] for part in rest] == ["ByteLevel"]
-        self.parts = regex.compile(first["pattern"]["Regex"]).findall if split else None
-        normal = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
-        self.normal = str.maketrans({chr(code): normal(chr(code)) for code in range(33, 127)})
+        self.parts = regex.compile(first["pattern"]["Regex"] + "| ").findall if split else None
+        self.normal = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        self.ascii = str.maketrans({chr(code): self.normal(chr(code)) for code in range(33, 127)})
+        byte_names = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.bytes = str.maketrans({chr(code): byte_names.pre_tokenize_str(chr(code))[0][0] for code in range(33, 0x370)})  # with the accents that lower case may part
         self.forget()
 
     def forget(self) -> None:
-        self.known, self.size = {self.END: 0}, 0
+        self.known = {self.END: 0}
         self.ids, self.ends = array("I", [self.end_id]), array("q", [0, 1])
 
+    def _add(self, words: list[str], ids: list[list[int]], lengths: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.ends.frombytes((len(self.ids) + np.cumsum(lengths)).astype(np.int64).tobytes())
+        self.ids.extend(chain.from_iterable(ids))
+
     def _learn(self, words: list[str]) -> None:
-        plain = [word for word in words if self.PLAIN.fullmatch(word)] if self.parts else []
-        other = [*{*words}.difference(plain)]
-        tokenize = self.tokenizer.model.tokenize
-        made = chain(((word, [token.id for part in self.parts(word.translate(self.normal)) for token in tokenize(part)]) for word in plain),
-                     ((word, coded.ids) for word, coded in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True)))
-        for word, ids in made:
-            self.known[word] = len(self.known)
-            self.ids.extend(ids)
-            self.ends.append(len(self.ids))
-            self.size += len(word) + WORD_BYTES
+        latin = [word for word in words if word.isprintable() and max(word, default="") < self.LATIN] if self.parts else []
+        other = [*{*words}.difference(latin)]
+        coded = [found.ids for found in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
+        self._add(other, coded, np.array([*map(len, coded)], np.int64))
+        for own in ([word for word in latin if word.isascii()], [word for word in latin if not word.isascii()]):
+            joined = " ".join(own) + " " * bool(own)
+            parts = self.parts(joined.translate(self.ascii) if joined.isascii() else self.normal(joined)) if own else []
+            tokenize = self.tokenizer.model.tokenize
+            distinct = {part: [token.id for token in tokenize(part.translate(self.bytes))] for part in {*parts} - {" "}} | {" ": []}
+            coded = [*map(distinct.__getitem__, parts)]
+            until = np.cumsum([*map(len, coded)])[[at for at, part in enumerate(parts) if part == " "]] if own else np.zeros(0, np.int64)
+            self._add(own, coded, np.diff(until, prepend=0))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, the end id after each text, and the number of ids of each text."""
-        if self.size > KNOWN_BYTES:
+        if len(self.known) > KNOWN_WORDS:
             self.forget()
         words = "".join(text.replace("\n", " ").replace("\t", " ") + " \n " for text in texts).split(" ")[:-1]
         found = [*map(self.known.get, words)]
-        if new := {word for word, at in zip(words, found, strict=True) if at is None}:
-            self._learn([*new])
+        if None in found:
+            self._learn([*{word for word, at in zip(words, found, strict=True) if at is None}])
             found = [self.known[word] if at is None else at for word, at in zip(words, found, strict=True)]
         found, ends = np.array(found, np.int64), np.frombuffer(self.ends, np.int64)
         lengths, after = np.diff(ends)[found], ends[1:][found]
@@ -104,6 +114,12 @@ class WordTokenizer:
         return np.frombuffer(self.ids, np.uint32)[place], np.diff(until[found == 0], prepend=0)
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str, end_id: int) -> WordTokenizer:
+    """The tokenizer of this Python process, which keeps the words that it knows from task to task."""
+    return WordTokenizer(path, end_id)
+
+
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words that hold the unsigned ids, and the number of words of each block of BLOCK ids."""
     n, blocks = len(ids), -(-len(ids) // BLOCK)
@@ -204,7 +220,7 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key: str =
     ordered = docs.select(key, "text").repartitionByRange(F.col(key), tie).sortWithinPartitions(F.col(key), tie)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, part, number, file = WordTokenizer(tokenizer, end_id), TaskContext.get().partitionId(), 0, None
+        coder, part, number, file = word_tokenizer(tokenizer, end_id), TaskContext.get().partitionId(), 0, None
         for batch in batches:
             for piece in slices(batch, "text"):
                 file = file or _Writer(f"{folder}/files")
