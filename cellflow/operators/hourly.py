@@ -112,19 +112,15 @@ def pings_by_hour_tower(pings: DataFrame) -> DataFrame:
 
 def _cashless_by_hour(df: DataFrame, key: str, distinct_cols: list[str], columns: list[str],
                       with_min: bool = True, with_pct: bool = True) -> DataFrame:
-    amount_cents = cents(F.col("amount"))
-    aggs = [F.count(F.lit(1)).alias("log_count")]
-    aggs += _money_measures(amount_cents, with_min, with_pct)
-    for c in distinct_cols:
-        name = "distinct_registers" if c == "register_id" else "distinct_msisdns"
-        aggs.append(F.count_distinct(c).alias(name))
-    return (
-        time_buckets(df)
-        .groupBy("date", "hour", key)
-        .agg(*aggs)
-        .withColumns(_money_columns(with_min, with_pct))
-        .select(*columns)
-    )
+    rows = time_buckets(df)
+    keys = ["date", "hour", key]
+    table = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("log_count"), *_money_measures(cents(F.col("amount")), with_min, with_pct))
+    if distinct_cols:
+        # In one aggregate with the money measures, Spark would build a percentile sketch per distinct value.
+        names = {"register_id": "distinct_registers", "msisdn": "distinct_msisdns"}
+        counts = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(*[F.count_distinct(c).alias(names[c]) for c in distinct_cols])
+        table = table.join(counts, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return table.withColumns(_money_columns(with_min, with_pct)).select(*columns)
 
 
 def cashless_by_hour_register(cashless: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ def weight_bounds(df: DataFrame, key: str, weight_col: str = "weight") -> tuple[
     a zero total, and on weights with more digits than an exact decimal sum holds.
     """
     given = F.col(weight_col).cast("double")
-    changed = [F.count_if(~F.coalesce(given.cast(f"decimal(38,{scale})").cast("double") == given, given.isNull())).alias(f"s{scale}")
+    # A weight that is too large for a scale has no value there, so that scale changes it.
+    changed = [F.count_if(given.isNotNull() & ~F.coalesce(given.try_cast(f"decimal(38,{scale})").cast("double") == given, F.lit(False))).alias(f"s{scale}")
                for scale in WEIGHT_SCALES]
     checks = df.agg(*changed).first()
     scale = next((scale for scale in WEIGHT_SCALES if not checks[f"s{scale}"]), None)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cellflow.functions.time import utc_date, with_time_buckets
@@ -88,6 +88,32 @@ def hourly_aggregates_job(spark: SparkSession, pings_path: str, cashless_path: s
     return quality.row_counts(written)
 
 
+def _publish_counted(df: DataFrame, path: str, sort_by: list | None = None) -> int:
+    """Publish ``df`` and return its number of rows, counted while they are written."""
+    written = Observation()
+    publish(df, path, sort_by=sort_by, counted=written)
+    return written.get.get("rows", 0)
+
+
+def delivered_events_etl(spark: SparkSession, pings: DataFrame, cashless: DataFrame, towers: DataFrame,
+                         registers: DataFrame, out_dir: str) -> DataFrame:
+    """The daily run for delivered events: clean them, set bad ones aside, build the hourly tables.
+
+    Copies of an event count once. Writes clean and quarantined pings and payments (the latter with their reason) and the
+    four hourly tables of the clean ones under ``out_dir``, replacing those of an earlier run, and returns their row counts.
+    """
+    counts = {}
+    split = {"pings": quality.quarantine_pings(quality.dedupe(pings, "ping_id"), towers),
+             "cashless": quality.quarantine_cashless(quality.dedupe(cashless, "log_id"), registers)}
+    for name, (clean, bad) in split.items():
+        counts[f"clean_{name}"] = _publish_counted(clean, f"{out_dir}/clean_{name}")
+        counts[f"quarantined_{name}"] = _publish_counted(bad, f"{out_dir}/quarantined_{name}")
+    clean = [read_back(spark, f"{out_dir}/clean_{name}") for name in split]
+    for name, df in build_hourly_tables(*clean, registers).items():
+        counts[name] = _publish_counted(df, f"{out_dir}/{name}", sort_by=sink_order(hourly.HOURLY_TABLE_KEYS[name]))
+    return spark.createDataFrame([*counts.items()], "table_name string, row_count long")
+
+
 def daily_mock_etl(spark: SparkSession, ref_root: str, out_root: str, run_date: dt.date = synth.DEFAULT_DATE,
                    n_pings: int = 200_000, n_cashless: int = 50_000, show: bool = False,
                    stop_after: str | None = None) -> DataFrame | None:

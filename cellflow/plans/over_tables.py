@@ -12,7 +12,20 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellflow.operators import analytics, approx, daily, hourly, movement, profiles, quality, sampling, synth
+from cellflow.operators import (
+    analytics,
+    approx,
+    daily,
+    hourly,
+    location,
+    movement,
+    presence,
+    profiles,
+    quality,
+    sampling,
+    spend,
+    synth,
+)
 from cellflow.plans import jobs
 from cellflow.sources import checked as _checked
 from cellflow.sources import publish as _publish
@@ -352,6 +365,43 @@ def tower_spend_per_visitor(spark: SparkSession, root: str) -> DataFrame:
     return movement.tower_spend_per_visitor(*_t(spark, root, "pings", "cashless", "registers"))
 
 
+def payment_location_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per payment: the tower that last saw the payer, and whether the register stands there."""
+    return location.payment_location_check(*_t(spark, root, "cashless", "pings", "registers"))
+
+
+def complete_register_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """The register dictionary with one tower per register, written as a table that the hourly jobs can read."""
+    fixed = location.complete_register_dictionary(*_t(spark, root, "registers", "cashless", "pings", "towers"))
+    return _publish.roundtrip(fixed, f"{run_folder(spark, 'dictionary')}/registers")
+
+
+def tower_silent_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Spells of more than twelve hours in which a tower saw no handset."""
+    return presence.tower_silent_spells(*_t(spark, root, "towers", "pings"))
+
+
+def tower_peak_presence(spark: SparkSession, root: str) -> DataFrame:
+    """Per tower and day: the most subscribers present at one moment."""
+    return presence.tower_peak_presence(_t(spark, root, "pings"))
+
+
+def rolling_tower_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate subscribers that each tower reached in the week up to each date, from written daily sketches."""
+    sketches = presence.daily_reach_sketches(_t(spark, root, "pings"))
+    return presence.rolling_tower_reach(_publish.roundtrip(sketches, f"{run_folder(spark, 'reach')}/daily"))
+
+
+def spend_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Spend by tower, by register and in total in one table."""
+    return spend.spend_subtotals(*_t(spark, root, "cashless", "registers"))
+
+
+def register_spend_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Dates on which a register's level of daily spend changed for good."""
+    return spend.register_spend_shifts(_t(spark, root, "cashless"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Sampling and generation
 # ---------------------------------------------------------------------------------------------
@@ -428,6 +478,11 @@ def daily_mock_etl(spark: SparkSession, root: str) -> DataFrame:
     return jobs.daily_mock_etl(spark, ref_root, run_folder(spark, "daily"), RUN_DATE)
 
 
+def delivered_events_etl(spark: SparkSession, root: str) -> DataFrame:
+    """The daily run for delivered events: clean and quarantined rows and the hourly tables written, with their row counts."""
+    return jobs.delivered_events_etl(spark, *_t(spark, root, "pings", "cashless", "towers", "registers"), run_folder(spark, "delivered"))
+
+
 def etl_rerun_after_failure(spark: SparkSession, root: str) -> DataFrame:
     """A daily run stopped after generation and in the middle of processing, then run again whole."""
     ref_root = stage_reference(spark, root)

@@ -1,35 +1,58 @@
 """Publishing tables as Parquet folders and checking commit markers.
 
-A write replaces the whole folder. Where a table stands already, the new one is first computed in
-full in the shared run folder, so a job that fails leaves the old table as it was. Spark's file
-committer moves output into place at job commit, then writes the ``_SUCCESS`` marker, so a reader
-of a committed folder never sees a half-finished write. Readers always read the
-published files back rather than reusing the in-memory lineage.
+A table is written in full beside its place and then takes the place by rename. A reader thus finds the old table or
+the new one, never a part of either, and a job that fails leaves the old table as it was. A file system can't exchange
+two folders in one step; in the moment between the two renames ``read_back`` waits. A query that was planned on the
+old files before they moved fails, and has to be planned anew.
+
+The table that was replaced stays beside the new one as ``<path>.former-<id>``. Once the next one follows, it is removed
+if this process wrote it; others are left to whoever wrote them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cellflow.sources.storage import run_folder
+SWAP_SECONDS = 2
+_published: set[str] = set()
+_former: dict[str, str] = {}
 
 
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
-            sort_by: list | None = None) -> None:
-    """Write ``df`` to ``path`` as Parquet, replacing what was there once ``df`` is computed."""
-    if exists(df.sparkSession, path):
-        staged = run_folder(df.sparkSession, "staged")
-        df.write.parquet(staged)
-        df = df.sparkSession.read.schema(df.schema).parquet(staged)
+            sort_by: list | None = None, counted: Observation | None = None) -> None:
+    """Write ``df`` to ``path`` as Parquet, replacing what was there once ``df`` is written.
+
+    ``counted`` receives the number of written rows as ``rows``.
+    """
+    path = path.rstrip("/")
+    staged = f"{path}.new-{uuid.uuid4().hex[:12]}"
     if sort_by:
         df = df.orderBy(*sort_by)
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    if counted:  # above the sort, which reads its input twice
+        df = df.observe(counted, F.count(F.lit(1)).alias("rows"))
+    df.write.partitionBy(*partition_by or []).parquet(staged)
+    _take_place(df.sparkSession, staged, path)
+
+
+def _take_place(spark: SparkSession, staged: str, path: str) -> None:
+    fs, target = _fs_path(spark, path)
+    to = lambda name: _fs_path(spark, name)[1]
+    if fs.exists(target):
+        former = f"{path}.former-{uuid.uuid4().hex[:12]}"
+        if not fs.rename(target, to(former)):
+            raise OSError(f"cannot move the table at {path} aside")
+        if path in _former:
+            fs.delete(to(_former.pop(path)), True)
+        if path in _published:
+            _former[path] = former
+    if not fs.rename(to(staged), target):
+        raise OSError(f"cannot move the table written at {staged} to {path}")
+    _published.add(path)
 
 
 def publish_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -49,6 +72,10 @@ def on_dates(df: DataFrame, dates: list[dt.date | None]) -> DataFrame:
 
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path``; waits for one that is just taking its place."""
+    until = time.monotonic() + SWAP_SECONDS
+    while not exists(spark, path) and time.monotonic() < until:
+        time.sleep(0.05)
     return spark.read.parquet(path)
 
 

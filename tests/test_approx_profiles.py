@@ -82,6 +82,5 @@ def test_forecast_of_a_steady_tower(spark):
             for d in range(1, 8) for i in range(2)]
     pings = spark.createDataFrame(rows, "ping_id string, datetime timestamp, cell_tower_id bigint, msisdn bigint")
     out = profiles.hourly_ping_forecast(pings).collect()
-    assert len(out) == 1
-    r = out[0]
-    assert (r.cell_tower_id, r.date, r.hour_of_day, r.forecast_pings, r.history_days_used) == (1, dt.date(2024, 3, 8), 10, 2.0, 7)
+    assert {(r.cell_tower_id, r.date, r.history_days_used) for r in out} == {(1, dt.date(2024, 3, 8), 7)}
+    assert sorted((r.hour_of_day, r.forecast_pings) for r in out) == [(hour, 2.0 if hour == 10 else 0.0) for hour in range(24)]
