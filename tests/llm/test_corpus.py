@@ -116,6 +116,27 @@ def test_passages_of_short_lines_are_found_wherever_they_stand(documents, prose)
     assert [k for k in range(200) if found[k] != (own if k % 2 else texts)[k]] == []
 
 
+def test_removed_lines_match_a_plain_search(documents, prose):
+    draw, pool = random.Random(4), [prose(n, 50 + k) for k, n in enumerate([4, 8, 8, 12, 12, 15, 25, 45])]
+    texts = ["\n".join(draw.choices(pool, k=draw.randint(1, 12))) for _ in range(120)]
+    texts += ["\n".join(pool[k] for k in (1, 2, 3)), "\n".join(pool[1:6]), "x\n" + "\n".join(pool[1:6])]  # the first place of some lines holds only them
+    single = [prose(12, 900 + k) for k in range(5)]
+    texts += [f"{prose(30, 950 + k)}\n{line}\n{prose(30, 970 + k)}" for k, line in enumerate(single)] + ["\n".join(single)]
+    found = {row.doc_id: row.text for row in line_dedup.remove_repeats(documents(texts)).collect()}
+    runs = lambda lines: [(s, e) for s in range(len(lines)) for e in range(s + 1, len(lines) + 1) if sum(len(x.split()) for x in lines[s:e]) >= line_dedup.MIN_WORDS]
+    seen = set()
+    for k, text in enumerate(texts):
+        lines = text.split("\n")
+        own, gone = runs(lines), set()
+        for s, e in own:
+            passage = tuple(lines[s:e])
+            if passage in seen or any(tuple(lines[a:b]) == passage for a, b in own if b <= s):
+                gone.update(range(s, e))
+        seen.update(tuple(lines[s:e]) for s, e in own)
+        assert found[k] == "\n".join(line for at, line in enumerate(lines) if at not in gone), k
+    assert found[len(texts) - 1] == texts[-1]
+
+
 def test_secrets_match_plain_patterns():
     draw = random.Random(2)  # the credentials below are made up for this test
     bits = ["password", "Api_Key", "TOKEN", "secret", ": ", "=", "'", "AKIA", "ABCDEFGHIJKLMNOP1234", "deadbeef" * 3, "0123456789abcdef", " ", "é", "x1", "ſecret"]
