@@ -5,22 +5,25 @@ shingle is a Poisson process whose rate is its weight; its arrivals go to random
 keeps the shingle that came first, and a process ends once it is later than all registers. Two documents
 then agree in a register with a chance equal to their probability Jaccard similarity.
 
-Equal texts are put together first. Registers are hashed in bands, alone and by twos. In each bucket every
-text is first compared with the most central one (the text with the fullest buckets), and verified links are
-joined to classes. Then all pairs of texts that share a bucket and are still in different classes are compared.
-Each pair is verified on the shingles themselves.
+Equal texts are put together first. Registers are hashed in bands, alone and by twos. Each text is compared with the most
+central text that it shares most buckets with, and verified links are joined to classes. Buckets that still hold several
+classes are then searched whole: pairs of blocks of their texts' shingles, each in one task. There a product of two
+matrices gives what every two texts have in common, which bounds their similarity from above; pairs that can reach the
+limit are verified until their classes are one. So a task returns fewer links than it has texts, and no link
+between different classes is lost.
 
 Words are as in `decontaminate`. Defined results: texts of fewer than five words have one shingle; texts
-without words, null ones too, are equal to each other; rows equal in key share a class.
+without words, null ones too, are equal to each other; a key that stands for several texts may join their classes.
 """
 
 from __future__ import annotations
 
-from itertools import chain
+from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -31,8 +34,10 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 REGISTERS = BANDS * ROWS
-#: Texts of a bucket that are paired with as many others at once.
-BLOCK = 500
+#: Texts of a bucket, and bytes of their shingles, that are compared with as many others at once.
+BLOCK_TEXTS, BLOCK_BYTES = 500, 4 << 20
+#: Shingles whose weights stand in one matrix.
+COLUMNS = 4096
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -107,36 +112,95 @@ def classes(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those pairs (a, b) whose texts are similar enough."""
-    joined = (pairs.join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "other"), "b").select("a", "b", "text", "other"))
+def _sets(hashes: pa.Array, weights: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [(np.frombuffer(x, "<u8"), np.frombuffer(y, "<f8")) for x, y in zip(hashes.to_pylist(), weights.to_pylist(), strict=True)]
 
-    def compare(part: pa.RecordBatch) -> dict[str, object]:
-        a, b = part.column("a").to_pylist(), part.column("b").to_pylist()
-        distinct = dict(zip(a + b, texts_of(part) + texts_of(part, "other"), strict=True))
-        owner, hashes, weights = shingles([*map(words_of, distinct.values())])
-        ends = np.searchsorted(owner, np.arange(len(distinct) + 1))
-        own = {node: (hashes[start:end], weights[start:end]) for node, start, end in zip(distinct, ends, ends[1:], strict=False)}
-        return {"a": part.column("a"), "b": part.column("b"), "similarity": np.array([similarity(own[x], own[y]) for x, y in zip(a, b, strict=True)])}
-
-    kind = dict(pairs.dtypes)["a"]
-    return map_texts(joined, "text", compare, f"a {kind}, b {kind}, similarity double").where(F.col("similarity") >= SIMILARITY).select("a", "b")
 
+def _verified(pairs: DataFrame, shingled: DataFrame) -> DataFrame:
+    """Those pairs (a, b) that are similar enough."""
+    of = lambda name: shingled.select("node", "hashes", "weights").toDF(name, f"hashes_{name}", f"weights_{name}")
 
-def _across(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """All pairs (a, b), a < b, of nodes that share a bucket but no class.
+    def compare(part: pa.RecordBatch) -> dict[str, object]:
+        sets = [_sets(part.column(f"hashes_{name}"), part.column(f"weights_{name}")) for name in "ab"]
+        return {"a": part.column("a"), "b": part.column("b"), "alike": np.array([similarity(x, y) >= SIMILARITY for x, y in zip(*sets, strict=True)], bool)}
 
-    Full buckets are paired block by block, so that no task has all pairs of one bucket.
-    """
-    members = members.select("node", "bucket").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    members = written(members.join(mixed.select("bucket", blocks.alias("blocks")), "bucket")
-                      .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")), "mixed-buckets")
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = members.select("bucket", F.col("block").alias("i"), others.alias("j"), F.col("node").alias("a"), F.col("root").alias("root_a"))
-    right = members.select("bucket", others.alias("i"), F.col("block").alias("j"), F.col("node").alias("b"), F.col("root").alias("root_b"))
-    return left.join(right, ["bucket", "i", "j"]).where("a < b and root_a <> root_b").select("a", "b").distinct()
+    kind = dict(pairs.dtypes)["a"]
+    return map_texts(pairs.join(of("a"), "a").join(of("b"), "b"), "hashes_a", compare, f"a {kind}, b {kind}, alike boolean").where("alike").select("a", "b")
+
+
+def links_of(sets: list[tuple[np.ndarray, np.ndarray]], roots: list[object], blocks: np.ndarray, crossing: bool) -> list[tuple[int, int]]:
+    """Links between similar sets that join all their classes which can be joined; between two blocks only if `crossing`."""
+    n = len(sets)
+    total = np.array([weights.sum() for _, weights in sets])
+    _, column, times = np.unique(np.concatenate([hashes for hashes, _ in sets]), return_inverse=True, return_counts=True)
+    column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[column]
+    row, weight = np.repeat(np.arange(n), [len(hashes) for hashes, _ in sets]), np.concatenate([weights for _, weights in sets])
+    order = np.argsort(column, kind="stable")
+    bounds = np.searchsorted(column[order], np.arange(0, column.max(initial=-1) + COLUMNS + 1, COLUMNS))
+    common = np.zeros((n, n))
+    for start, end in pairwise(bounds):
+        own = order[start:end]
+        part = np.zeros((n, COLUMNS))
+        part[row[own], column[own] % COLUMNS] = weight[own]
+        common += part @ (part > 0).T
+    with np.errstate(invalid="ignore", divide="ignore"):
+        u, v = 1 - common / total[:, None], 1 - common.T / total[None, :]
+        most = np.where(common > 0, (1 - u) * (1 - v) / np.maximum(1 - u * v, 1e-300), 0)
+    numbers = {root: k for k, root in enumerate(dict.fromkeys(roots))}
+    parent, of = [*range(len(numbers))], np.array([numbers[root] for root in roots])
+
+    def find_root(k: int) -> int:
+        while parent[k] != k:
+            parent[k] = k = parent[parent[k]]
+        return k
+
+    open_pairs = np.triu((most >= SIMILARITY - 1e-9) & (of[:, None] != of[None, :]) & ((blocks[:, None] != blocks[None, :]) == crossing), 1)
+    links = []
+    for x, y in np.argwhere(open_pairs | open_pairs.T & ~np.tri(n, dtype=bool)).tolist():
+        p, q = find_root(of[x]), find_root(of[y])
+        if p != q and similarity(sets[x], sets[y]) >= SIMILARITY:
+            parent[q] = p
+            links.append((x, y))
+    return links
+
+
+def _runs(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.Table]:
+    """Rows that follow each other and are equal in the named number columns."""
+    held, last = [], None
+    for batch in batches:
+        keys = np.stack([batch.column(name).to_numpy() for name in names])
+        cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), batch.num_rows] if batch.num_rows else []):
+            if held and (keys[:, start] != last).any():
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = keys[:, start]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _across(members: DataFrame, roots: DataFrame, shingled: DataFrame) -> DataFrame:
+    """Links (a, b) between similar nodes that share a bucket but no class, enough to join their classes."""
+    kind = dict(members.dtypes)["node"]
+    sizes = shingled.select("node", F.octet_length("hashes").alias("size")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = members.select("node", "bucket").join(sizes, "node")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_BYTES)).cast("int")
+    mixed = members.groupBy("bucket").agg(blocks.alias("blocks"), F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
+    dealt = (members.select("node", "bucket", "root").distinct().join(mixed.select("bucket", "blocks"), "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    task = ["bucket", "i", "j"]
+    rows = (dealt.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "root")
+            .join(shingled, "node").repartition(*task).sortWithinPartitions(*task))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _runs(batches, task):
+            node = table["node"].to_pylist()
+            links = links_of(_sets(table["hashes"], table["weights"]), table["root"].to_pylist(), table["block"].to_numpy(), table["i"][0] != table["j"][0])
+            if links:
+                yield pa.RecordBatch.from_pydict({"a": [node[x] for x, _ in links], "b": [node[y] for _, y in links]})
+
+    return rows.mapInArrow(run, f"a {kind}, b {kind}")
 
 
 def find(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -155,34 +219,40 @@ def find(docs: DataFrame, key: str = "doc_id") -> DataFrame:
                 "buckets": pa.ListArray.from_arrays(pa.array(np.arange(len(words) + 1, dtype=np.int32) * 2 * BANDS), pa.array(buckets.ravel()))}
 
     signed = written(map_texts(docs, "text", sign, f"{key} {kind}, digest binary, buckets array<long>"), "signatures")
-    groups = signed.groupBy("digest").agg(F.min(key).alias("node"))
-    members = (signed.select(F.col(key).alias("node"), "buckets").join(groups.select("node"), "node", "left_semi")
-               .select("node", F.explode("buckets").alias("bucket")))
+    groups = written(signed.groupBy("digest").agg(F.min(key).alias("node"), F.first("buckets").alias("buckets")), "distinct-texts")
+    members = groups.select("node", F.posexplode("buckets").alias("place", "bucket"))
     full = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = written(members.join(full, "bucket"), "buckets")
+
+    def cut(part: pa.RecordBatch) -> dict[str, object]:
+        words = [*map(words_of, texts_of(part))]
+        owner, hashes, weights = shingles(words)
+        ends = np.searchsorted(owner, np.arange(len(words) + 1))
+        packed = lambda values: pa.array([values[start:end].tobytes() for start, end in pairwise(ends)], pa.binary())
+        return {"node": part.column(key), "digest": pa.array([xxh3_128_digest(b" ".join(own)) for own in words], pa.binary()),
+                "hashes": packed(hashes.astype("<u8")), "weights": packed(weights.astype("<f8"))}
+
+    compared = docs.join(members.select(F.col("node").alias(key)).distinct(), key, "left_semi")
+    shingled = written(map_texts(compared, "text", cut, f"node {kind}, digest binary, hashes binary, weights binary")
+                       .dropDuplicates(["node", "digest"]).drop("digest"), "shingles")
     central = members.groupBy("node").agg(F.sum("n").alias("weight"))
     hubs = (members.join(central, "node").groupBy("bucket").agg(F.max(F.struct("weight", -F.col("node"), "node")).alias("hub"))
             .select("bucket", F.col("hub.node").alias("hub")))
-    pairs = written(members.join(hubs, "bucket").where("node <> hub").groupBy(F.col("node").alias("a"), F.col("hub").alias("b"))
-                    .agg(F.count("*").alias("shared")), "pairs")
-    # First the likeliest partner of each text, then those that would still join two classes.
-    best = pairs.groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
-    texts = docs.join(members.select(F.col("node").alias(key)).distinct(), key, "left_semi").dropDuplicates([key])
-    links = written(_verified(best, texts), "verified")
-    roots = classes(links)
-    root_of = lambda name: roots.toDF(name, f"root_{name}")
-    rest = (pairs.join(best, ["a", "b"], "left_anti").join(root_of("a"), "a", "left").join(root_of("b"), "b", "left")
-            .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
-    roots = classes(links.union(_verified(rest, texts)))
-    # Last all others that could still join two classes.
-    checked = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    across = written(_across(members, roots).join(checked, ["a", "b"], "left_anti"), "across")
-    roots = classes(roots.toDF("a", "b").union(_verified(across, texts)))
+    best = (members.join(hubs, "bucket").where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("shared"))
+            .groupBy("node").agg(F.max(F.struct("shared", "hub")).alias("best")).select(F.col("node").alias("a"), F.col("best.hub").alias("b")))
+    roots = classes(_verified(best, shingled))
+    # Texts that share a bucket of two bands also share those of each band.
+    single = members.where(F.col("place") < BANDS)
+    roots = classes(roots.toDF("a", "b").union(_across(single, roots, shingled)))
     groups = groups.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("class_id"))
     return signed.select(key, "digest").join(groups, "digest").select(key, "class_id")
 
 
 def one_of_each(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The documents, with all their columns, that have the smallest key of their class; those without a key stay."""
+    """The documents, with all their columns, that have the smallest key of their class; those without a key stay.
+
+    Of rows that are equal in key, that with the smallest hash of its text stays.
+    """
     first = find(docs.where(F.col(key).isNotNull()), key).where(F.col(key) == F.col("class_id")).select(key).distinct()
-    return docs.join(first, key, "left_semi").dropDuplicates([key]).unionByName(docs.where(F.col(key).isNull()))
+    ranked = docs.join(first, key, "left_semi").withColumn("_place", F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64("text"))))
+    return ranked.where("_place = 1").drop("_place").unionByName(docs.where(F.col(key).isNull()))
