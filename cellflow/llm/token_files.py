@@ -18,6 +18,7 @@ repeated task leaves at most a file that the manifest doesn't list.
 from __future__ import annotations
 
 import json
+import os
 import struct
 import uuid
 from array import array
@@ -63,6 +64,7 @@ class WordTokenizer:
     LATIN = "\u0250"  # first character after the Latin letters
 
     def __init__(self, path: str, end_id: int) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task on every core already
         self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
         with open(path, encoding="utf-8") as file:
             first, *rest = (json.load(file)["pre_tokenizer"] or {}).get("pretokenizers") or [{}]
