@@ -66,6 +66,7 @@ class WordTokenizer:
     def __init__(self, path: str, end_id: int) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task on every core already
         self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
+        self.tokenizer.encode_special_tokens = True  # a text that spells a special token doesn't get its id
         with open(path, encoding="utf-8") as file:
             first, *rest = (json.load(file)["pre_tokenizer"] or {}).get("pretokenizers") or [{}]
         split = first.get("invert") and first["behavior"] == "Removed" and [part["type"] for part in rest] == ["ByteLevel"]

@@ -16,8 +16,9 @@ def finite(rows: DataFrame, column: str) -> DataFrame:
 
 
 def scaled(column: str, factor: int, shift: int = 0) -> Column:
-    """The vector's components in whole steps of 1/`factor`, rounded down, plus `shift`."""
-    return F.transform(column, lambda x: F.floor(x.cast("double") * factor) + F.lit(shift))
+    """The vector's components in whole steps of 1/`factor`, rounded down, plus `shift`; null for what is not finite."""
+    # Spark may compute this before a filter that drops such vectors.
+    return F.transform(column, lambda x: F.when(F.abs(x.cast("double")) < float("inf"), F.floor(x.cast("double") * factor) + F.lit(shift)))
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
