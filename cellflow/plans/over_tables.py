@@ -16,6 +16,7 @@ from cellflow.operators import (
     analytics,
     approx,
     daily,
+    distances,
     hourly,
     location,
     movement,
@@ -402,6 +403,21 @@ def register_spend_shifts(spark: SparkSession, root: str) -> DataFrame:
     return spend.register_spend_shifts(_t(spark, root, "cashless"))
 
 
+def subscriber_daily_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Per subscriber and day: distance travelled between towers, and the farthest from home."""
+    return distances.subscriber_daily_distance(*_t(spark, root, "pings", "tower_sites"))
+
+
+def impossible_travel(spark: SparkSession, root: str) -> DataFrame:
+    """Handsets seen at two towers too far apart for the time between."""
+    return distances.impossible_travel(*_t(spark, root, "pings", "tower_sites"))
+
+
+def tower_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The six nearest other towers of each tower."""
+    return distances.tower_neighbours(*_t(spark, root, "towers", "tower_sites"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Sampling and generation
 # ---------------------------------------------------------------------------------------------

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("msisdns", "towers", "registers", "pings", "cashless")
+TABLES = ("msisdns", "towers", "registers", "pings", "cashless", "tower_sites")
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
