@@ -238,8 +238,9 @@ def test_benchmark_words_match_a_plain_search(spark, documents, prose, monkeypat
     cut = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     texts = [f"{prose(20, 5)}, {items[0][1].upper()}! {items[1][1][:30]} B-c.", items[1][1], *(prose(200, k, alphabet="bcd") for k in range(9)), *ODD]
     docs = documents(texts)
-    for limit in (decontaminate.MAX_BROADCAST_BYTES, 60):  # in one block, and in several
+    for limit, at_once in ((decontaminate.MAX_BROADCAST_BYTES, 1), (60, 16), (60, 2)):  # in one block, in several, and freed in between
         monkeypatch.setattr(decontaminate, "MAX_BROADCAST_BYTES", limit)
+        monkeypatch.setattr(decontaminate, "BLOCKS_AT_ONCE", at_once)
         found = {row.doc_id: row for row in decontaminate.scan(docs, benchmark).collect()}
         for k, text in enumerate(texts):
             words, hit, seen = cut(text), set(), set()
@@ -253,7 +254,11 @@ def test_benchmark_words_match_a_plain_search(spark, documents, prose, monkeypat
                             seen.add(str(item))
             assert found[k].n_words == len(words) and found[k]["items"] == sorted(seen)
             assert {at for span in found[k].hits for at in range(span.start, span.end)} == hit
-    left = {row.doc_id: row.text for row in decontaminate.remove(docs, benchmark.where("item_id in (1, 10)")).collect()}
+    monkeypatch.setattr(decontaminate, "BLOCKS_AT_ONCE", 1)
+    own = docs.withColumn("Hits", F.lit("mine")).withColumn("items_", F.col("doc_id"))
+    cleaned = decontaminate.remove(own, benchmark.where("item_id in (1, 10)"))
+    assert cleaned.columns == own.columns and cleaned.where("Hits = 'mine' and items_ = doc_id").count() == len(texts)
+    left = {row.doc_id: row.text for row in cleaned.collect()}
     assert items[0][1].upper() not in left[0] and left[0].startswith(prose(20, 5)) and left[1] == "" and left[11] is None
 
 
