@@ -6,7 +6,7 @@ it a word has its share of the training count (half a count more for each, and f
 probability of a text is thus that of its symbols under the model times those shares.
 
 Counting and training read all training texts. Each round of Baum-Welch computes expected counts per
-partition and sums them in Spark; the first rounds run on a sample to find a starting point. Only words with
+partition and sums them in Spark; the first rounds run on a fixed share of the texts to find a starting point. Only words with
 at least a fixed share of all tokens are broadcast, which bounds their number; the others are joined.
 
 Defined results: a null text is empty and consists of the end token. Rows equal in key and text give one row.
@@ -37,7 +37,8 @@ OWN_SHARE = 1 / 20_000
 LISTED_SHARE = 1 / 1_000_000
 #: Long texts are cut into stretches of so many tokens, which run side by side.
 STRETCH = 256
-START_TEXTS, START_ROUNDS, FULL_ROUNDS = 3_000, 15, 2
+#: The first rounds read this share of the texts, or so many where that is more; the last ones read all.
+START_SHARE, START_TEXTS, START_ROUNDS, FULL_ROUNDS = 1 / 20, 3_000, 15, 2
 COUNTED_WORDS = 300_000
 END = b""
 
@@ -193,8 +194,8 @@ def _improved(words: Words, start: np.ndarray, moves: np.ndarray, emits: np.ndar
     return Markov(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
 
 
-def train(docs: DataFrame, words: Words, states: int = STATES) -> Markov:
-    """Baum-Welch over all texts, from a starting point found on a sample."""
+def train(docs: DataFrame, words: Words, states: int = STATES, key: str = "doc_id") -> Markov:
+    """Baum-Welch over all texts, from a starting point found on a share of them."""
     spark = docs.sparkSession
     known = spark.sparkContext.broadcast(words)
     sums = [f"s{k}" for k in range(states)]
@@ -225,9 +226,9 @@ def train(docs: DataFrame, words: Words, states: int = STATES) -> Markov:
         given.unpersist()
         return _improved(words, total[0], total[1:1 + states], total[1 + states:])
 
-    n = docs.count()
-    sample = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * START_TEXTS / max(1, n))
-    sample = written(sample.coalesce(8), "markov-sample")
+    share = max(START_SHARE, START_TEXTS / max(1, docs.count()))
+    # The key takes part, so that copies of one text are drawn one by one.
+    sample = written(docs.where(F.pmod(F.xxhash64(key, "text"), F.lit(1_000_000)) < 1_000_000 * share).select("text"), "markov-sample")
     for _ in range(START_ROUNDS):
         model = one_round(sample, model)
     for _ in range(FULL_ROUNDS):
