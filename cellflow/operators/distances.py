@@ -30,8 +30,9 @@ def distance_km(a: Column, b: Column) -> Column:
     north, south = F.radians(a.latitude), F.radians(b.latitude)
     across = F.sin((F.radians(b.longitude) - F.radians(a.longitude)) / 2)
     part = F.pow(F.sin((south - north) / 2), 2) + F.cos(north) * F.cos(south) * F.pow(across, 2)
-    # Rounding may lead past 1; `least` would turn the NULL of an unknown place into 1.
-    return 2 * EARTH_KM * F.asin(F.sqrt(F.when(part > 1, 1.0).otherwise(part)))
+    # Rounding may lead past 1; `least` alone would turn the NULL of an unknown place into 1.
+    known = (a.latitude + b.latitude).isNotNull()
+    return F.when(known, 2 * EARTH_KM * F.asin(F.sqrt(F.least(part, F.lit(1.0)))))
 
 
 def _with_place(rows: DataFrame, sites: DataFrame, tower: str, name: str) -> DataFrame:
@@ -70,7 +71,7 @@ def impossible_travel(pings: DataFrame, sites: DataFrame, shortest_km: float = S
     both = _with_place(_with_place(moves, sites, "from_tower", "there"), sites, "to_tower", "here")
     hours = (F.unix_micros("to_time") - F.unix_micros("from_time")) / 3.6e9
     far = both.withColumn("distance_km", distance_km(F.col("there"), F.col("here")))
-    return (far.where((F.col("distance_km") > shortest_km) & (F.col("distance_km") > fastest_kmh * hours))
+    return (far.where(F.col("distance_km") > F.greatest(F.lit(float(shortest_km)), fastest_kmh * hours))
             .select("msisdn", "from_time", "from_tower", "to_time", "to_tower", "distance_km"))
 
 
