@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellflow.functions.spread import spread
 from cellflow.operators.analytics import subscriber_home_tower
 from cellflow.operators.movement import with_previous
 
@@ -87,6 +88,9 @@ def tower_neighbours(towers: DataFrame, sites: DataFrame, count: int = NEIGHBOUR
     others: these lie within its diagonal, so the nearest ones are in that cube or within two cubes of it. A cube serves
     only towers whose own next smaller cube is nearly empty, so however uneven the network, few pairs are formed.
     Of towers on one mast, only the first ``count + 1`` can be anybody's neighbours.
+
+    Masts times levels and masts times cubes are far more rows than Spark's size estimates tell, so these joins are merged
+    and spread over tasks; otherwise Spark would broadcast one side through the driver and search in a single task.
     """
     listed = placed(sites).join(towers.select("cell_tower_id"), "cell_tower_id", "left_semi").distinct()
     north, east = F.radians("latitude"), F.radians("longitude")
@@ -98,15 +102,19 @@ def tower_neighbours(towers: DataFrame, sites: DataFrame, count: int = NEIGHBOUR
     every = (masts.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(CELL_LEVELS - 1))))
              .select("level", _cell(side, *still).alias("cell"), "latitude", "longitude", "x", "y", "z", "towers"))
     full = every.groupBy("level", "cell").agg(F.sum(F.size("towers")).alias("n")).where((F.col("n") > count) | (F.col("level") == 0))
-    chosen = (every.join(full, ["level", "cell"], "left_semi").groupBy("latitude", "longitude")
+    chosen = (every.join(full.hint("merge"), ["level", "cell"], "left_semi").groupBy("latitude", "longitude")
               .agg(F.max("level").alias("level"), F.first("x").alias("x"), F.first("y").alias("y"), F.first("z").alias("z")))
     for axis in "xyz":
         chosen = chosen.withColumn(f"_{axis}", F.explode(F.sequence(F.lit(-2), F.lit(2))))
     place = F.struct("latitude", "longitude")
     searched = chosen.select("level", _cell(side, F.col("_x"), F.col("_y"), F.col("_z")).alias("cell"), place.alias("here"))
     metres = F.round(distance_km(F.col("here"), F.col("there")) * 1000).cast("long")
-    near = (searched.join(every.select("level", "cell", place.alias("there"), "towers"), ["level", "cell"])
-            .select("here", metres.alias("distance_m"), F.explode("towers").alias("neighbour")))
+    # The cube's diagonal along the ground; one metre more makes up for rounding.
+    reach = F.ceil(2000 * EARTH_KM * F.asin(F.least(side * 3**0.5 / 2, F.lit(1.0)))) + 1
+    held = spread(every.select("level", "cell", place.alias("there"), "towers"), "level", "cell")
+    near = (spread(searched, "level", "cell").join(held.hint("merge"), ["level", "cell"])
+            .select("here", "towers", metres.alias("distance_m"), reach.alias("_reach")).where(F.col("distance_m") <= F.col("_reach"))
+            .select("here", "distance_m", F.explode("towers").alias("neighbour")))
     order = Window.partitionBy("here").orderBy("distance_m", "neighbour")
     nearest = near.withColumn("_turn", F.row_number().over(order)).where(F.col("_turn") <= count + 1)
     pairs = (listed.select("cell_tower_id", place.alias("here")).join(nearest, "here").where(F.col("cell_tower_id") != F.col("neighbour")))
