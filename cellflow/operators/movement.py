@@ -6,11 +6,12 @@ row per subscriber and hour. So a SIM that sends a large share of all pings is s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cellflow.functions.money import cents, cents_to_amount, rounded_mean_cents
-from cellflow.functions.time import utc_date, utc_hour_of_day, with_time_buckets
+from cellflow.functions.spread import spread
+from cellflow.functions.time import hour_bucket, utc_date, utc_hour_of_day, with_time_buckets
 from cellflow.operators.analytics import subscriber_home_tower
 from cellflow.operators.hourly import cashless_with_tower
 
@@ -47,17 +48,49 @@ def tower_handovers(pings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("handover_count"), F.count_distinct("msisdn").alias("distinct_msisdns"))
 
 
+def _runs(rows: DataFrame, partition: list[str], goes_on: Column) -> DataFrame:
+    """Each partition's runs at one tower: a row for which ``goes_on`` holds belongs to the run of the row before it."""
+    window = Window.partitionBy(*partition).orderBy("session_start", "cell_tower_id")
+    # The running sum's default frame takes repeated rows together, whichever of them started the run.
+    numbered = (rows.withColumn("_before", F.lag(F.struct("cell_tower_id", "hour", "session_end")).over(window))
+                .withColumn("_run", F.sum(F.when(goes_on, 0).otherwise(1)).over(window)))
+    return numbered.groupBy(*partition, "cell_tower_id", "_run").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("ping_count").alias("ping_count"))
+
+
+def _near(gap_seconds: int) -> Column:
+    gap = F.unix_micros("session_start") - F.unix_micros("_before.session_end")
+    return (F.col("_before.cell_tower_id") == F.col("cell_tower_id")) & (gap <= gap_seconds * 1_000_000)
+
+
+def stays_in_hours(pings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Stays cut at full hours; ``joined_stays`` makes them whole.
+
+    ``at_end`` marks an hour's first and last stay: only these can go on from the hour before or into the next one.
+    """
+    rows = spread(with_time_buckets(_located(pings)).select("msisdn", "hour", "cell_tower_id", "datetime"), "msisdn", "hour").select(
+        "msisdn", "hour", "cell_tower_id", F.col("datetime").alias("session_start"), F.col("datetime").alias("session_end"), F.lit(1).alias("ping_count"))
+    stays = _runs(rows, ["msisdn", "hour"], _near(gap_seconds))
+    hour = Window.partitionBy("msisdn", "hour")
+    place = F.struct("session_start", "cell_tower_id")
+    at_end = (place == F.min(place).over(hour)) | (place == F.max(place).over(hour))
+    lasts = F.unix_micros("session_end") - F.unix_micros("session_start")
+    return stays.select("msisdn", "cell_tower_id", "session_start", lasts.alias("lasts_micros"), "ping_count", at_end.alias("at_end"))
+
+
+def joined_stays(stays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Whole stays from those of each hour."""
+    hour = hour_bucket(F.col("session_start"))
+    # Stays inside an hour keep to themselves, so a SIM that sends a large share of all pings is spread over its hours.
+    parts = spread(stays.withColumn("_inside", F.when(~F.col("at_end"), hour)).drop("at_end"), "msisdn", "_inside").withColumns(
+        {"hour": hour, "session_end": F.timestamp_micros(F.unix_micros("session_start") + F.col("lasts_micros"))})
+    whole = _runs(parts, ["msisdn", "_inside"], _near(gap_seconds) & (F.col("_before.hour") < F.col("hour")))
+    return whole.select("msisdn", "cell_tower_id", "session_start", "session_end", "ping_count")
+
+
 def subscriber_sessions(pings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Runs of a subscriber's pings at one tower with no gap longer than ``gap_seconds``."""
-    gap = F.unix_micros("datetime") - F.unix_micros("before.datetime")
-    starts = F.col("before").isNull() | (F.col("before.cell_tower_id") != F.col("cell_tower_id")) | (gap > gap_seconds * 1_000_000)
-    rows = with_previous(pings).withColumn("_starts", starts.cast("long"))
-    earlier = (rows.groupBy("msisdn", "hour").agg(F.sum("_starts").alias("_n"))
-               .select("msisdn", "hour", (F.sum("_n").over(_by_hour()) - F.col("_n")).alias("_earlier")))
-    # The running sum's default frame takes repeated rows together, whichever of them started the session.
-    numbered = rows.join(earlier, ["msisdn", "hour"]).withColumn("_session", F.col("_earlier") + F.sum("_starts").over(_in_hour()))
-    return numbered.groupBy("msisdn", "cell_tower_id", "_session").agg(
-        F.min("datetime").alias("session_start"), F.max("datetime").alias("session_end"), F.count(F.lit(1)).alias("ping_count")).drop("_session")
+    return joined_stays(stays_in_hours(pings, gap_seconds), gap_seconds)
 
 
 def commuter_flows(pings: DataFrame) -> DataFrame:

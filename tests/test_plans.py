@@ -2,17 +2,36 @@
 
 from __future__ import annotations
 
+import os
 import re
 
-from cellflow.operators import distances
+from cellflow.operators import analytics, distances, hourly, location, movement, presence
+from cellflow.plans import jobs
+from cellflow.streaming import basic, hourly as live
 
 
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _pings(spark):
+    return spark.createDataFrame([("a", None, 1, 7)], basic.PINGS_SCHEMA)
+
+
+def _payments(spark):
+    return spark.createDataFrame([("a", None, 5, 7, 1.0)], basic.CASHLESS_SCHEMA)
+
+
+def _registers(spark):
+    return spark.createDataFrame([(5, 1)], "register_id bigint, cell_tower_id bigint")
+
+
 def test_neighbours_are_searched_in_many_tasks_without_a_broadcast(spark):
     towers = spark.createDataFrame([(1,), (2,)], "cell_tower_id bigint")
     sites = spark.createDataFrame([(1, 1.0, 2.0), (2, 1.0, 3.0)], "cell_tower_id bigint, latitude double, longitude double")
     joins = re.findall(r"(\w+Join) \[level#\d+, cell#\d+\]", _plan(distances.tower_neighbours(towers, sites)))
     assert joins and {*joins} == {"SortMergeJoin"}
+
+
+def test_sessions_shuffle_pings_once_and_stays_once(spark):
+    assert _plan(movement.subscriber_sessions(_pings(spark))).count("Exchange hashpartitioning") == 2
