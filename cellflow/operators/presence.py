@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellflow.functions.spread import spread
 from cellflow.functions.time import SECONDS_PER_HOUR, utc_date
 from cellflow.operators.movement import subscriber_sessions
 
@@ -53,7 +54,8 @@ def tower_peak_presence(pings: DataFrame) -> DataFrame:
     """
     stays = subscriber_sessions(pings).select("cell_tower_id", F.unix_micros("session_start").alias("start"), F.unix_micros("session_end").alias("end"))
     hours = F.sequence(F.floor(F.col("start") / HOUR_MICROS), F.floor(F.col("end") / HOUR_MICROS))
-    parts = stays.withColumn("hour", F.explode(hours))
+    # One row per stay and hour goes to the task of its tower and hour, and only there becomes two changes.
+    parts = spread(stays.withColumn("hour", F.explode(hours)), "cell_tower_id", "hour")
     come = F.struct((2 * F.greatest("start", F.col("hour") * HOUR_MICROS)).alias("at"), F.lit(1).alias("change"))
     # One is still present at the stay's last moment, and gone right after it.
     gone = F.struct((2 * F.col("end") + 1).alias("at"), F.lit(-1).alias("change"))

@@ -35,3 +35,7 @@ def test_neighbours_are_searched_in_many_tasks_without_a_broadcast(spark):
 
 def test_sessions_shuffle_pings_once_and_stays_once(spark):
     assert _plan(movement.subscriber_sessions(_pings(spark))).count("Exchange hashpartitioning") == 2
+
+
+def test_peak_presence_shuffles_stays_once_more(spark):
+    assert _plan(presence.tower_peak_presence(_pings(spark))).count("Exchange hashpartitioning") == 4
