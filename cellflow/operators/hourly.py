@@ -6,17 +6,17 @@ rounded half away from zero to the cent. Percentiles use Spark's bounded-memory
 ``percentile_approx`` sketch with accuracy 20,000, which is exact for groups of up to 10,000
 amounts and otherwise within n/10,000 ranks.
 
-Plans: each aggregate is a partial (map-side) aggregate, a hash shuffle on the group keys and
-a final aggregate; distinct counts add a shuffle on (keys, value), which also spreads a hot
-key such as a hub tower across tasks. Sorting happens only at the sink.
+Plans: rows are dealt out once, by the group keys, and everything else happens in the task that holds the
+group. A hot key such as a hub tower is spread over its hours. Sorting happens only at the sink.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellflow.functions.money import cents, cents_to_amount, rounded_mean_cents
+from cellflow.functions.spread import spread
 from cellflow.functions.time import with_time_buckets
 
 # Twice the largest group that must be exact: the sketch may halve what it keeps while it merges.
@@ -68,7 +68,7 @@ def cashless_with_tower(cashless: DataFrame, registers: DataFrame) -> DataFrame:
     )
 
 
-def _money_measures(amount_cents: Column, with_min: bool = True, with_pct: bool = True) -> list:
+def _money_measures(amount_cents: Column, with_min: bool = True, with_pct: bool = True, exact: bool = False) -> list:
     aggs = [
         F.sum(amount_cents).alias("_sum_c"),
         F.count(amount_cents).alias("_n_c"),
@@ -76,7 +76,9 @@ def _money_measures(amount_cents: Column, with_min: bool = True, with_pct: bool
     ]
     if with_min:
         aggs.append(F.min(amount_cents).alias("_min_c"))
-    if with_pct:
+    if with_pct and exact:
+        aggs.append(F.array(*[F.expr(f"percentile_disc({p}) within group (order by _c)") for p in (0.5, 0.95)]).alias("_pct_c"))
+    elif with_pct:
         aggs.append(
             F.percentile_approx(amount_cents, [0.5, 0.95], PERCENTILE_ACCURACY).alias("_pct_c")
         )
@@ -98,9 +100,14 @@ def _money_columns(with_min: bool = True, with_pct: bool = True) -> dict:
 
 
 def pings_by_hour_tower(pings: DataFrame) -> DataFrame:
-    """Ping count and exact distinct subscribers per (date, hour, cell_tower_id)."""
+    """Ping count and exact distinct subscribers per (date, hour, cell_tower_id).
+
+    Pings are dealt out before they are counted: a subscriber is seldom seen twice at a tower in one hour, so counting
+    them first would hold a task's whole share of the file in memory and save little. A hub tower is spread over its hours.
+    """
+    rows = time_buckets(pings).select("date", "hour", "cell_tower_id", "msisdn")
     return (
-        time_buckets(pings)
+        spread(rows, "date", "hour", "cell_tower_id")
         .groupBy("date", "hour", "cell_tower_id")
         .agg(
             F.count(F.lit(1)).alias("ping_count"),
@@ -111,31 +118,33 @@ def pings_by_hour_tower(pings: DataFrame) -> DataFrame:
 
 
 def _cashless_by_hour(df: DataFrame, key: str, distinct_cols: list[str], columns: list[str],
-                      with_min: bool = True, with_pct: bool = True) -> DataFrame:
-    rows = time_buckets(df)
+                      with_min: bool = True, with_pct: bool = True, exact: bool = False) -> DataFrame:
     keys = ["date", "hour", key]
-    table = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("log_count"), *_money_measures(cents(F.col("amount")), with_min, with_pct))
-    if distinct_cols:
-        # In one aggregate with the money measures, Spark would build a percentile sketch per distinct value.
-        names = {"register_id": "distinct_registers", "msisdn": "distinct_msisdns"}
-        counts = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(*[F.count_distinct(c).alias(names[c]) for c in distinct_cols])
-        table = table.join(counts, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    rows = spread(time_buckets(df).select(*keys, cents(F.col("amount")).alias("_c"), *distinct_cols), *keys)
+    # In one aggregate with the money measures, a distinct count would build a percentile sketch per distinct value.
+    # The first row of each value is marked instead, in the task that holds its group.
+    names = {"register_id": "distinct_registers", "msisdn": "distinct_msisdns"}
+    for c in distinct_cols:
+        first = F.row_number().over(Window.partitionBy(*keys, c).orderBy(c)) == 1
+        rows = rows.withColumn(names[c], F.when(first & F.col(c).isNotNull(), 1).otherwise(0))
+    table = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("log_count"), *_money_measures(F.col("_c"), with_min, with_pct, exact),
+                                    *[F.sum(names[c]).alias(names[c]) for c in distinct_cols])
     return table.withColumns(_money_columns(with_min, with_pct)).select(*columns)
 
 
-def cashless_by_hour_register(cashless: DataFrame) -> DataFrame:
-    """Per (date, hour, register_id): count, money statistics, percentiles, distinct payers."""
-    return _cashless_by_hour(cashless, "register_id", ["msisdn"], CASHLESS_BY_HOUR_REGISTER_COLUMNS)
+def cashless_by_hour_register(cashless: DataFrame, exact: bool = False) -> DataFrame:
+    """Per (date, hour, register_id): count, money statistics, percentiles (``exact`` for groups of any size), distinct payers."""
+    return _cashless_by_hour(cashless, "register_id", ["msisdn"], CASHLESS_BY_HOUR_REGISTER_COLUMNS, exact=exact)
 
 
 def cashless_by_hour_tower(cashless: DataFrame, registers: DataFrame) -> DataFrame:
     """Spend around each tower per hour, towers reached through the register dictionary."""
-    return _cashless_by_hour(
-        cashless_with_tower(cashless, registers),
-        "cell_tower_id",
-        ["register_id", "msisdn"],
-        CASHLESS_BY_HOUR_TOWER_COLUMNS,
-    )
+    return located_cashless_by_hour_tower(cashless_with_tower(cashless, registers))
+
+
+def located_cashless_by_hour_tower(located: DataFrame, exact: bool = False) -> DataFrame:
+    """``cashless_by_hour_tower`` for payments whose tower is already known."""
+    return _cashless_by_hour(located, "cell_tower_id", ["register_id", "msisdn"], CASHLESS_BY_HOUR_TOWER_COLUMNS, exact=exact)
 
 
 def cashless_by_hour_msisdn(cashless: DataFrame) -> DataFrame:

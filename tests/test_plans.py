@@ -39,3 +39,8 @@ def test_sessions_shuffle_pings_once_and_stays_once(spark):
 
 def test_peak_presence_shuffles_stays_once_more(spark):
     assert _plan(presence.tower_peak_presence(_pings(spark))).count("Exchange hashpartitioning") == 4
+
+
+def test_pings_are_dealt_out_before_they_are_counted(spark):
+    plan = _plan(hourly.pings_by_hour_tower(_pings(spark)))
+    assert "HashAggregate" not in plan.split("REPARTITION_BY_NUM")[1]
