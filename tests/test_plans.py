@@ -44,3 +44,7 @@ def test_peak_presence_shuffles_stays_once_more(spark):
 def test_pings_are_dealt_out_before_they_are_counted(spark):
     plan = _plan(hourly.pings_by_hour_tower(_pings(spark)))
     assert "HashAggregate" not in plan.split("REPARTITION_BY_NUM")[1]
+
+
+def test_hourly_payments_are_shuffled_once(spark):
+    assert _plan(hourly.cashless_by_hour_register(_payments(spark))).count("Exchange hashpartitioning") == 1
