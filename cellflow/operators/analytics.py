@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellflow.functions.money import cents, cents_to_amount
+from cellflow.functions.spread import spread
 from cellflow.functions.time import utc_date, utc_hour_of_day, with_time_buckets
 from cellflow.operators.daily import full_outer_on
 from cellflow.operators.hourly import cashless_with_tower
@@ -94,12 +95,12 @@ def subscriber_home_tower(pings: DataFrame, night_start: int = 0, night_end: int
 
 def subscriber_daily_footprint(pings: DataFrame, cashless: DataFrame) -> DataFrame:
     """Per (msisdn, date): pings, distinct towers, payments and net spend."""
-    p = (pings.where(F.col("msisdn").isNotNull() & F.col("datetime").isNotNull())
-         .groupBy("msisdn", utc_date(F.col("datetime")).alias("date"))
-         .agg(F.count(F.lit(1)).alias("ping_count"), F.count_distinct("cell_tower_id").alias("distinct_towers")))
-    c = (cashless.where(F.col("msisdn").isNotNull() & F.col("datetime").isNotNull())
-         .groupBy("msisdn", utc_date(F.col("datetime")).alias("date"))
-         .agg(F.count(F.lit(1)).alias("log_count"), F.sum(cents(F.col("amount"))).alias("_net")))
+    def per_day(rows: DataFrame, column: str) -> DataFrame:
+        known = rows.where(F.col("msisdn").isNotNull() & F.col("datetime").isNotNull())
+        return spread(known.select("msisdn", utc_date(F.col("datetime")).alias("date"), column), "msisdn", "date").groupBy("msisdn", "date")
+
+    p = per_day(pings, "cell_tower_id").agg(F.count(F.lit(1)).alias("ping_count"), F.count_distinct("cell_tower_id").alias("distinct_towers"))
+    c = per_day(cashless, "amount").agg(F.count(F.lit(1)).alias("log_count"), F.sum(cents(F.col("amount"))).alias("_net"))
     j = p.join(c, ["msisdn", "date"], "full")
     return j.select(
         "msisdn", "date",

@@ -46,5 +46,10 @@ def test_pings_are_dealt_out_before_they_are_counted(spark):
     assert "HashAggregate" not in plan.split("REPARTITION_BY_NUM")[1]
 
 
+def test_daily_footprint_deals_events_out_before_they_are_counted(spark):
+    plan = _plan(analytics.subscriber_daily_footprint(_pings(spark), _payments(spark)))
+    assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_NUM") == 2
+
+
 def test_hourly_payments_are_shuffled_once(spark):
     assert _plan(hourly.cashless_by_hour_register(_payments(spark))).count("Exchange hashpartitioning") == 1
