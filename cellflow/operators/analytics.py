@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cellflow.functions.money import cents, cents_to_amount
 from cellflow.functions.spread import spread
 from cellflow.functions.time import utc_date, utc_hour_of_day, with_time_buckets
-from cellflow.operators.daily import full_outer_on
 from cellflow.operators.hourly import cashless_with_tower
 
 TOP_K_BUCKETS = 64
@@ -114,27 +113,19 @@ def subscriber_daily_footprint(pings: DataFrame, cashless: DataFrame) -> DataFra
 def tower_activity_vs_spend(pings: DataFrame, cashless: DataFrame, registers: DataFrame) -> DataFrame:
     """Per (date, hour, tower): presence beside spend, and pinging subscribers who also paid there."""
     g = ["date", "hour", "cell_tower_id"]
-    pb = with_time_buckets(pings)
-    cb = with_time_buckets(cashless_with_tower(cashless, registers))
-    p = pb.groupBy(*g).agg(F.count(F.lit(1)).alias("ping_count"))
-    c = cb.groupBy(*g).agg(F.count(F.lit(1)).alias("log_count"), F.sum(cents(F.col("amount"))).alias("_s"))
-    # Distinct (group, subscriber) pairs, shuffled once: counted for the presence column and
-    # semi-joined with the paying pairs for the overlap.
-    pm = pb.where(F.col("msisdn").isNotNull()).select(*g, "msisdn").distinct().alias("pm")
-    cm = cb.where(F.col("msisdn").isNotNull()).select(*g, "msisdn").distinct().alias("cm")
-    pinging = pm.groupBy(*g).agg(F.count(F.lit(1)).alias("pinging_msisdns"))
-    on = F.col("pm.msisdn") == F.col("cm.msisdn")
-    for k in g:
-        on = on & F.col(f"pm.{k}").eqNullSafe(F.col(f"cm.{k}"))
-    both = pm.join(cm, on, "left_semi").groupBy(*g).agg(F.count(F.lit(1)).alias("paying_pingers"))
-    j = full_outer_on(full_outer_on(full_outer_on(p, pinging, g), c, g), both, g)
-    return j.select(
-        *g,
-        F.coalesce("ping_count", F.lit(0)).cast("long").alias("ping_count"),
-        F.coalesce("pinging_msisdns", F.lit(0)).cast("long").alias("pinging_msisdns"),
-        F.coalesce("log_count", F.lit(0)).cast("long").alias("log_count"),
-        cents_to_amount(F.col("_s")).alias("total_amount"),
-        F.coalesce("paying_pingers", F.lit(0)).cast("long").alias("paying_pingers"),
+    none = F.lit(None).cast("long").alias("_cents")
+    seen = with_time_buckets(pings).select(*g, "msisdn", F.lit(1).alias("_pings"), F.lit(0).alias("_logs"), none)
+    paid = with_time_buckets(cashless_with_tower(cashless, registers)).select(
+        *g, "msisdn", F.lit(0).alias("_pings"), F.lit(1).alias("_logs"), cents(F.col("amount")).alias("_cents"))
+    # One row per subscriber tells whether they were seen, paid, or both.
+    each = spread(seen.unionByName(paid), *g).groupBy(*g, "msisdn").agg(*[F.sum(c).alias(c) for c in ("_pings", "_logs", "_cents")])
+    pinging = F.col("msisdn").isNotNull() & (F.col("_pings") > 0)
+    return each.groupBy(*g).agg(
+        F.sum("_pings").alias("ping_count"),
+        F.count_if(pinging).alias("pinging_msisdns"),
+        F.sum("_logs").alias("log_count"),
+        cents_to_amount(F.sum("_cents")).alias("total_amount"),
+        F.count_if(pinging & (F.col("_logs") > 0)).alias("paying_pingers"),
     )
 
 

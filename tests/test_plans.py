@@ -51,5 +51,10 @@ def test_daily_footprint_deals_events_out_before_they_are_counted(spark):
     assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_NUM") == 2
 
 
+def test_activity_and_spend_share_one_shuffle(spark):
+    plan = _plan(analytics.tower_activity_vs_spend(_pings(spark), _payments(spark), _registers(spark)))
+    assert plan.count("REPARTITION_BY_NUM") == 1 and len(re.findall(r"Exchange hashpartitioning\(date", plan)) == 1
+
+
 def test_hourly_payments_are_shuffled_once(spark):
     assert _plan(hourly.cashless_by_hour_register(_payments(spark))).count("Exchange hashpartitioning") == 1
