@@ -1,9 +1,9 @@
 """Where payers were when they paid, and what that tells about the places of registers.
 
-A payment is matched with the payer's latest ping at or before it. Pings and payments are cut into stretches as
-long as the allowed age of a ping, and a stretch's last ping is carried into the next one. The match is then a running
-maximum within (subscriber, stretch): no pairs of pings and payments are formed, and a SIM that sends a large
-share of all pings is spread over its stretches.
+A payment is matched with the payer's latest ping at or before it. Pings and payments are cut into stretches of a few
+times the allowed age of a ping; pings that a payment of the next stretch may need count in both. The match is then a
+running maximum within (subscriber, stretch): no pairs of pings and payments are formed, all rows are shuffled once, and a
+SIM that sends a large share of all pings is spread over its stretches.
 """
 
 from __future__ import annotations
@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellflow.functions.spread import spread
 from cellflow.operators.hourly import register_towers
 from cellflow.operators.quality import dedupe
 
 LAST_SEEN_SECONDS = 3600
+#: Length of a stretch in times the allowed age: one ping in so many counts twice.
+AGES_PER_STRETCH = 6
 
 
 def with_last_seen(payments: DataFrame, pings: DataFrame, within_seconds: int = LAST_SEEN_SECONDS) -> DataFrame:
@@ -24,19 +27,19 @@ def with_last_seen(payments: DataFrame, pings: DataFrame, within_seconds: int =
     payments without a subscriber or time.
     """
     micros = within_seconds * 1_000_000
-    stretch = F.floor(F.unix_micros("datetime") / micros).cast("long")
-    place = F.struct("datetime", (-F.col("cell_tower_id")).alias("order"), "cell_tower_id")
+    stretch_at = lambda time: F.floor(time / (AGES_PER_STRETCH * micros)).cast("long")
+    time = F.unix_micros("datetime")
+    stretch = stretch_at(time)
     seen = (pings.where(F.col("msisdn").isNotNull() & F.col("datetime").isNotNull() & F.col("cell_tower_id").isNotNull())
-            .groupBy("msisdn", stretch.alias("_stretch"), "datetime").agg(F.max(place).alias("_place")))
-    carried = (seen.groupBy("msisdn", "_stretch").agg(F.max("_place").alias("_place"))
-               .select("msisdn", (F.col("_stretch") + 1).alias("_stretch"), F.col("_place.datetime").alias("datetime"), "_place"))
+            .select("msisdn", "datetime", F.col("cell_tower_id").alias("_tower"), F.explode(F.sequence(stretch, stretch_at(time + micros))).alias("_stretch")))
     # Payments without a subscriber or time match nothing; a hash spreads them over tasks.
     located = F.col("msisdn").isNotNull() & F.col("datetime").isNotNull()
     rows = payments.select("msisdn", F.when(located, stretch).otherwise(F.xxhash64(*payments.columns)).alias("_stretch"), "datetime",
                            F.struct(*payments.columns).alias("_payment"))
-    both = seen.unionByName(carried).unionByName(rows, allowMissingColumns=True)
+    both = spread(seen.unionByName(rows, allowMissingColumns=True), "msisdn", "_stretch")
+    place = F.when(F.col("_tower").isNotNull(), F.struct("datetime", (-F.col("_tower")).alias("order"), F.col("_tower").alias("cell_tower_id")))
     # The default frame takes in all rows of the same moment, so pings count in whatever order they stand.
-    latest = F.max("_place").over(Window.partitionBy("msisdn", "_stretch").orderBy("datetime"))
+    latest = F.max(place).over(Window.partitionBy("msisdn", "_stretch").orderBy("datetime"))
     age = F.unix_micros("datetime") - F.unix_micros("_latest.datetime")
     return (both.withColumn("_latest", latest).where(F.col("_payment").isNotNull())
             .withColumn("_latest", F.when(age <= micros, F.col("_latest")))

@@ -55,9 +55,9 @@ def _take_place(spark: SparkSession, staged: str, path: str) -> None:
     _published.add(path)
 
 
-def publish_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def publish_partitions(df: DataFrame, path: str, partition_by: list[str], compression: str = "snappy") -> None:
     """Replace only the partitions of ``path`` that ``df`` holds rows for, keeping all others."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    df.write.mode("overwrite").option("compression", compression).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def publish_date(df: DataFrame, path: str, date: dt.date) -> None:

@@ -56,5 +56,10 @@ def test_activity_and_spend_share_one_shuffle(spark):
     assert plan.count("REPARTITION_BY_NUM") == 1 and len(re.findall(r"Exchange hashpartitioning\(date", plan)) == 1
 
 
+def test_payments_and_pings_are_matched_in_one_shuffle(spark):
+    plan = _plan(location.with_last_seen(_payments(spark), _pings(spark)))
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_hourly_payments_are_shuffled_once(spark):
     assert _plan(hourly.cashless_by_hour_register(_payments(spark))).count("Exchange hashpartitioning") == 1
