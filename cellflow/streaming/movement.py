@@ -1,44 +1,27 @@
 """Subscribers' stays and the places of payers, kept up to date while events arrive.
 
-Late events can change earlier results: a ping can split a stay, or correct where a payer was. Events are therefore
-kept by date, and each micro-batch computes anew only the dates that its events bear on. A micro-batch writes its own
-(date, batch) partitions and reads those of earlier ones, so one that is repeated after a failure changes nothing.
+A late ping can split a stay, or correct where a payer was. Each micro-batch computes anew the dates that its events bear on.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellflow.functions.time import SECONDS_PER_DAY, utc_date
 from cellflow.operators.location import LAST_SEEN_SECONDS, payment_location_check
-from cellflow.operators.movement import SESSION_GAP_SECONDS, subscriber_sessions
-from cellflow.sources.publish import exists, on_dates, publish_partitions
+from cellflow.operators.movement import SESSION_GAP_SECONDS, joined_stays, stays_in_hours
+from cellflow.sources.publish import exists, publish_partitions
+from cellflow.streaming.events import keep, kept
 
-STAYS = "msisdn bigint, cell_tower_id bigint, session_start timestamp, session_end timestamp, ping_count bigint, at_end boolean, date date"
+STAYS = "msisdn bigint, cell_tower_id bigint, session_start timestamp, lasts_micros bigint, ping_count bigint, at_end boolean, date date"
 CHECKED = ("log_id string, datetime timestamp, register_id bigint, msisdn bigint, last_seen timestamp, handset_tower bigint, "
            "at_register boolean, date date")
 
 
-def _keep(events: DataFrame, path: str, batch_id: int) -> list[dt.date | None]:
-    """Store a micro-batch's events by date; returns the dates."""
-    dated = events.withColumns({"date": utc_date(F.col("datetime")), "batch": F.lit(batch_id)}).persist()
-    try:
-        publish_partitions(dated, path, ["date", "batch"])
-        return [row["date"] for row in dated.select("date").distinct().collect()]
-    finally:
-        dated.unpersist()
-
-
-def _kept(spark: SparkSession, events: DataFrame, path: str, batch_id: int, dates: set[dt.date | None]) -> DataFrame:
-    """All events stored for the dates, up to this micro-batch."""
-    schema = events.withColumns({"date": F.lit(None).cast("date"), "batch": F.lit(batch_id)}).schema
-    return on_dates(spark.read.schema(schema).parquet(path), [*dates]).where(F.col("batch") <= batch_id).drop("batch")
-
-
 def _so_far(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table at ``path``; empty as long as no event has arrived."""
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
@@ -51,40 +34,21 @@ def _started(events: DataFrame, fold, checkpoint: str, available_now: bool) -> S
 
 def start_subscriber_sessions(pings: DataFrame, root: str, checkpoint: str, gap_seconds: int = SESSION_GAP_SECONDS,
                               available_now: bool = True) -> StreamingQuery:
-    """Maintain the stays of each UTC date under ``root``; ``read_sessions`` gives whole stays at any time."""
+    """Maintain the stays of each UTC hour under ``root``; ``read_sessions`` gives whole stays at any time."""
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         located = batch.select("msisdn", "datetime", "cell_tower_id").dropna()
-        dates = _keep(located, f"{root}/pings", batch_id)
-        if not dates:
-            return
-        pings = _kept(batch.sparkSession, located, f"{root}/pings", batch_id, {*dates})
-        # A subscriber counts as another one on each date, so stays end at midnight.
-        daily = subscriber_sessions(pings.withColumn("msisdn", F.struct("msisdn", "date")).drop("date"), gap_seconds)
-        stays = daily.select("msisdn.*", "cell_tower_id", "session_start", "session_end", "ping_count")
-        place = F.struct("session_start", "cell_tower_id")
-        ends = stays.groupBy("msisdn", "date").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
-        at_end = (place == F.col("_first")) | (place == F.col("_last"))
-        publish_partitions(stays.join(ends, ["msisdn", "date"]).withColumn("at_end", at_end).drop("_first", "_last"), f"{root}/stays", ["date"])
+        dates = keep(located, f"{root}/pings", batch_id)
+        if dates:
+            stays = stays_in_hours(kept(batch.sparkSession, located, f"{root}/pings", batch_id, dates).drop("date"), gap_seconds)
+            publish_partitions(stays.withColumn("date", utc_date(F.col("session_start"))), f"{root}/stays", ["date"], compression="zstd")
 
     return _started(pings, fold, checkpoint, available_now)
 
 
 def read_sessions(spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """The stays so far, those that last past midnight in one piece.
-
-    Only a subscriber's first and last stay of a date can go on from the date before or into the next one.
-    """
-    stays = _so_far(spark, f"{root}/stays", STAYS)
-    columns = ["msisdn", "cell_tower_id", "session_start", "session_end", "ping_count"]
-    by_time = Window.partitionBy("msisdn").orderBy("session_start", "cell_tower_id")
-    before = lambda column: F.lag(column).over(by_time)
-    gap = F.unix_micros("session_start") - F.unix_micros(before("session_end"))
-    goes_on = (before("date") < F.col("date")) & (before("cell_tower_id") == F.col("cell_tower_id")) & (gap <= gap_seconds * 1_000_000)
-    ends = (stays.where("at_end").withColumn("_new", F.when(goes_on, 0).otherwise(1))
-            .withColumn("_stay", F.sum("_new").over(by_time)).groupBy("msisdn", "cell_tower_id", "_stay")
-            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("ping_count").alias("ping_count")))
-    return stays.where("not at_end").select(*columns).unionByName(ends.select(*columns))
+    """The stays so far, those that last past a full hour in one piece."""
+    return joined_stays(_so_far(spark, f"{root}/stays", STAYS).drop("date"), gap_seconds)
 
 
 def start_payment_location_check(cashless: DataFrame, pings: DataFrame, registers: DataFrame, root: str, checkpoint: str,
@@ -96,13 +60,13 @@ def start_payment_location_check(cashless: DataFrame, pings: DataFrame, register
     def fold(batch: DataFrame, batch_id: int) -> None:
         paid = batch.where("log_id is not null").select("log_id", "datetime", "register_id", "msisdn")
         seen = batch.where("log_id is null").select("msisdn", "datetime", "cell_tower_id").dropna()
-        paid_on = _keep(paid, f"{root}/cashless", batch_id)
-        dates = {*paid_on} | shifted(_keep(seen, f"{root}/pings", batch_id), 1)
+        paid_on = keep(paid, f"{root}/cashless", batch_id)
+        dates = {*paid_on} | shifted(keep(seen, f"{root}/pings", batch_id), 1)
         if not dates:
             return
         spark = batch.sparkSession
-        payments = _kept(spark, paid, f"{root}/cashless", batch_id, dates)
-        nearby = _kept(spark, seen, f"{root}/pings", batch_id, shifted(dates, -1))
+        payments = kept(spark, paid, f"{root}/cashless", batch_id, dates)
+        nearby = kept(spark, seen, f"{root}/pings", batch_id, shifted(dates, -1))
         checked = payment_location_check(payments, nearby, registers, within_seconds)
         publish_partitions(checked.withColumn("date", utc_date(F.col("datetime"))), f"{root}/checked", ["date"])
 
