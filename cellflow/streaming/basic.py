@@ -1,5 +1,4 @@
-"""Streams built from Spark's own stateful operators: deduplication, running audits and
-watermarked hourly counts."""
+"""Deduplication, running audits and watermarked hourly counts of event streams."""
 
 from __future__ import annotations
 
@@ -12,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cellflow.functions.time import utc_date
 from cellflow.operators.quality import AUDITED_COLUMNS
 from cellflow.sources.checked import REQUIRED_COLUMNS
-from cellflow.sources.publish import publish
+from cellflow.sources.publish import exists, publish, publish_partitions
 
 PINGS_SCHEMA = "ping_id string, datetime timestamp, cell_tower_id bigint, msisdn bigint"
 CASHLESS_SCHEMA = "log_id string, datetime timestamp, register_id bigint, msisdn bigint, amount double"
@@ -38,12 +37,20 @@ def start_dedupe(pings: DataFrame, sink: str, checkpoint: str, id_col: str = "pi
                  available_now: bool = True) -> StreamingQuery:
     """Emit each id the first time it arrives; later copies are dropped however late.
 
-    The stream state keeps every id seen (no watermark, since copies may come at any time);
-    the Parquet file sink and its log make the output exactly-once across restarts.
+    Copies may come at any time, so every id counts for ever. The sink itself tells which ids have been seen: its files are
+    read again for each micro-batch, and no store of ids has to fit in memory. A micro-batch writes its own ``batch``
+    partition, so one that is repeated after a failure emits nothing twice.
     """
-    out = pings.dropDuplicates([id_col])
-    w = out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(w, available_now).start()
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates([id_col])
+        if exists(batch.sparkSession, sink):
+            stored = batch.sparkSession.read.schema(batch.withColumn("batch", F.lit(batch_id)).schema).parquet(sink)
+            seen = stored.where(F.col("batch") < batch_id).select(F.col(id_col).alias("_seen"))
+            fresh = fresh.join(seen, F.col(id_col).eqNullSafe(F.col("_seen")), "left_anti")
+        publish_partitions(fresh.withColumn("batch", F.lit(batch_id)), sink, ["batch"])
+
+    return _trigger(pings.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint), available_now).start()
 
 
 def _null_counts(df: DataFrame, name: str) -> DataFrame:

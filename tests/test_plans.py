@@ -63,3 +63,13 @@ def test_payments_and_pings_are_matched_in_one_shuffle(spark):
 
 def test_hourly_payments_are_shuffled_once(spark):
     assert _plan(hourly.cashless_by_hour_register(_payments(spark))).count("Exchange hashpartitioning") == 1
+
+
+def test_deduplication_keeps_no_second_store_of_ids(spark, workdir):
+    # Made-up pings; the second file repeats one of the first.
+    for ids in ("ab", "bc"):
+        spark.createDataFrame([(k, None, 1, 7) for k in ids], basic.PINGS_SCHEMA).write.mode("append").parquet(f"{workdir}/landing")
+        pings = basic.event_stream(spark, f"{workdir}/landing", basic.PINGS_SCHEMA)
+        basic.start_dedupe(pings, f"{workdir}/sink", f"{workdir}/checkpoint").awaitTermination()
+    assert sorted(row.ping_id for row in spark.read.parquet(f"{workdir}/sink").collect()) == ["a", "b", "c"]
+    assert not os.path.exists(f"{workdir}/checkpoint/state")
