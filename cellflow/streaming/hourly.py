@@ -1,151 +1,52 @@
 """Hourly tables maintained continuously from a stream of arriving event files.
 
-Spark's streaming aggregation cannot count distinct values, and an exact result must count
-every late row, so the tables are maintained with ``foreachBatch`` over durable Parquet state:
-
-* ``state/pairs``  - the distinct (group, value) pairs first seen in each micro-batch,
-* ``state/deltas`` - per group, what each micro-batch adds (rows, cents, new distinct values),
-* ``state/values`` - per group and amount, how many times each amount was seen.
-
-Every state table is partitioned by (date, batch) and a micro-batch writes only its own
-``batch`` partitions with overwrite, reading state of earlier batches only. A batch that is
-replayed after a failure therefore rewrites exactly what it wrote before: the sink is updated
-exactly once. After each batch the result table is rebuilt for the dates the batch touched
-(dynamic partition overwrite) from the state, so it is always queryable. Percentiles are
-exact, from the amount counts, so they satisfy any approximation allowance.
+Spark's streaming aggregation cannot count distinct values, and an exact result must count every late row. Events are
+therefore kept by date, and after each micro-batch the result table is built anew for the dates that it touched, so it is
+always queryable. Percentiles are exact for groups of any size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from cellflow.functions.money import cents, cents_to_amount, rounded_mean_cents
-from cellflow.functions.time import with_time_buckets
 from cellflow.operators.hourly import (
     CASHLESS_BY_HOUR_REGISTER_COLUMNS,
     CASHLESS_BY_HOUR_TOWER_COLUMNS,
     PINGS_BY_HOUR_TOWER_COLUMNS,
+    cashless_by_hour_register,
     cashless_with_tower,
+    located_cashless_by_hour_tower,
+    pings_by_hour_tower,
 )
-from cellflow.sources.publish import exists, on_dates, publish_partitions
-
-
-def _state(spark: SparkSession, path: str, schema: StructType, dates: list) -> DataFrame:
-    """State kept under ``path`` for the given dates; empty while no batch had rows for it."""
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return on_dates(spark.read.schema(schema).parquet(path), dates)
+from cellflow.sources.publish import publish_partitions
+from cellflow.streaming.events import keep, kept
 
 
+@dataclass
 class HourlyStreamSpec:
-    """What one streaming hourly table groups by, counts distinct and summarizes."""
-
-    def __init__(self, key: str, distinct: list[str], money: bool, columns: list[str],
-                 registers: DataFrame | None = None):
-        self.key = key
-        self.distinct = distinct
-        self.money = money
-        self.columns = columns
-        self.registers = registers
-
-    @property
-    def groups(self) -> list[str]:
-        return ["date", "hour", self.key]
+    """What one streaming hourly table keeps of its events, and how it is built from them.
 
+    With ``registers``, payments get their tower when they arrive.
+    """
 
-def _distinct_name(col: str) -> str:
-    return "distinct_registers" if col == "register_id" else "distinct_msisdns"
+    keeps: list[str]
+    build: Callable[[DataFrame], DataFrame]
+    columns: list[str]
+    registers: DataFrame | None = None
 
 
 def _fold_batch(spec: HourlyStreamSpec, root: str, batch: DataFrame, batch_id: int) -> None:
-    spark = batch.sparkSession
-    if spec.registers is not None:
-        batch = cashless_with_tower(batch, spec.registers)
-    rows = with_time_buckets(batch)
-    if spec.money:
-        rows = rows.withColumn("_c", cents(F.col("amount")))
-    rows = rows.persist()
-    try:
-        g = spec.groups
-        dates = [row["date"] for row in rows.select("date").distinct().collect()]
-        tag = {"batch": F.lit(batch_id)}
-        aggs = [F.count(F.lit(1)).alias("rows")]
-        if spec.money:
-            aggs += [F.sum("_c").alias("sum_c"), F.count("_c").alias("n_c"), F.min("_c").alias("min_c"),
-                     F.max("_c").alias("max_c")]
-        deltas = rows.groupBy(*g).agg(*aggs)
-        for col in spec.distinct:
-            pairs_path = f"{root}/state/pairs_{col}"
-            pairs = rows.where(F.col(col).isNotNull()).select(*g, F.col(col).alias("v")).distinct()
-            schema = pairs.withColumns(tag).schema
-            seen = _state(spark, pairs_path, schema, dates).where(F.col("batch") < batch_id)
-            on = [pairs[k].eqNullSafe(seen[k]) for k in g] + [pairs["v"] == seen["v"]]
-            pairs = pairs.join(seen, on, "left_anti")
-            publish_partitions(pairs.withColumns(tag), pairs_path, ["date", "batch"])
-            fresh = _state(spark, pairs_path, schema, dates).where(F.col("batch") == batch_id).groupBy(*g).agg(
-                F.count(F.lit(1)).alias(f"new_{col}")
-            )
-            deltas = deltas.join(fresh, [deltas[k].eqNullSafe(fresh[k]) for k in g], "left").select(
-                *[deltas[k] for k in g], *[c for c in deltas.columns if c not in g], fresh[f"new_{col}"]
-            )
-        deltas = deltas.withColumns(tag)
-        publish_partitions(deltas, f"{root}/state/deltas", ["date", "batch"])
-        schemas = {"deltas": deltas.schema}
-        if spec.money:
-            values = rows.where(F.col("_c").isNotNull()).groupBy(*g, "_c").agg(F.count(F.lit(1)).alias("k")).withColumns(tag)
-            publish_partitions(values, f"{root}/state/values", ["date", "batch"])
-            schemas["values"] = values.schema
-        _refresh_result(spark, spec, root, dates, batch_id, schemas)
-    finally:
-        rows.unpersist()
-
-
-def _refresh_result(spark: SparkSession, spec: HourlyStreamSpec, root: str, dates: list, batch_id: int,
-                    schemas: dict[str, StructType]) -> None:
-    g = spec.groups
-    deltas = _state(spark, f"{root}/state/deltas", schemas["deltas"], dates).where(F.col("batch") <= batch_id)
-    aggs = [F.sum("rows").alias("rows")]
-    aggs += [F.coalesce(F.sum(f"new_{c}"), F.lit(0)).cast("long").alias(_distinct_name(c)) for c in spec.distinct]
-    if spec.money:
-        aggs += [F.sum("sum_c").alias("_s"), F.sum("n_c").alias("_n"), F.min("min_c").alias("_min"),
-                 F.max("max_c").alias("_max")]
-    table = deltas.groupBy(*g).agg(*aggs)
-    if spec.money:
-        values = _state(spark, f"{root}/state/values", schemas["values"], dates).where(F.col("batch") <= batch_id)
-        expanded = values.groupBy(*g, "_c").agg(F.sum("k").alias("k"))
-        pct = _weighted_percentiles(expanded, g)
-        table = table.join(pct, [table[k].eqNullSafe(pct[k]) for k in g], "left").select(
-            *[table[k] for k in g], *[c for c in table.columns if c not in g], pct["_p50"], pct["_p95"]
-        )
-        table = table.withColumns({
-            "log_count": F.col("rows"),
-            "total_amount": cents_to_amount(F.col("_s")),
-            "avg_amount": cents_to_amount(rounded_mean_cents(F.col("_s"), F.col("_n"))),
-            "min_amount": cents_to_amount(F.col("_min")),
-            "max_amount": cents_to_amount(F.col("_max")),
-            "p50_amount": cents_to_amount(F.col("_p50")),
-            "p95_amount": cents_to_amount(F.col("_p95")),
-        })
-    else:
-        table = table.withColumn("ping_count", F.col("rows"))
-    publish_partitions(table.select(*spec.columns), f"{root}/result", ["date"])
-
-
-def _weighted_percentiles(value_counts: DataFrame, g: list[str]) -> DataFrame:
-    """Exact p50 and p95 per group from (group, value, multiplicity) rows."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*g)
-    run = Window.partitionBy(*g).orderBy("_c").rowsBetween(Window.unboundedPreceding, 0)
-    c = value_counts.withColumns({"_n": F.sum("k").over(w), "_cum": F.sum("k").over(run)})
-    out = []
-    for name, pct in (("_p50", 50), ("_p95", 95)):
-        r = F.greatest(F.lit(1), F.floor((F.col("_n") * pct + 99) / 100))
-        out.append(F.max(F.when((F.col("_cum") - F.col("k") < r) & (F.col("_cum") >= r), F.col("_c"))).alias(name))
-    return c.groupBy(*g).agg(*out)
+    located = batch if spec.registers is None else cashless_with_tower(batch, spec.registers)
+    events = located.select(*spec.keeps)
+    dates = keep(events, f"{root}/state/events", batch_id)
+    if dates:
+        touched = kept(batch.sparkSession, events, f"{root}/state/events", batch_id, dates).drop("date")
+        publish_partitions(spec.build(touched).select(*spec.columns), f"{root}/result", ["date"])
 
 
 def start_hourly_stream(events: DataFrame, spec: HourlyStreamSpec, root: str, checkpoint: str,
@@ -164,13 +65,15 @@ def read_result(spark: SparkSession, root: str, columns: list[str]) -> DataFrame
 
 
 def pings_spec() -> HourlyStreamSpec:
-    return HourlyStreamSpec("cell_tower_id", ["msisdn"], False, PINGS_BY_HOUR_TOWER_COLUMNS)
+    return HourlyStreamSpec(["datetime", "cell_tower_id", "msisdn"], pings_by_hour_tower, PINGS_BY_HOUR_TOWER_COLUMNS)
 
 
 def cashless_register_spec() -> HourlyStreamSpec:
-    return HourlyStreamSpec("register_id", ["msisdn"], True, CASHLESS_BY_HOUR_REGISTER_COLUMNS)
+    return HourlyStreamSpec(["datetime", "register_id", "msisdn", "amount"], partial(cashless_by_hour_register, exact=True),
+                            CASHLESS_BY_HOUR_REGISTER_COLUMNS)
 
 
 def cashless_tower_spec(registers: DataFrame) -> HourlyStreamSpec:
-    return HourlyStreamSpec("cell_tower_id", ["register_id", "msisdn"], True, CASHLESS_BY_HOUR_TOWER_COLUMNS,
+    return HourlyStreamSpec(["datetime", "register_id", "msisdn", "amount", "cell_tower_id"],
+                            partial(located_cashless_by_hour_tower, exact=True), CASHLESS_BY_HOUR_TOWER_COLUMNS,
                             registers=registers.select("register_id", "cell_tower_id"))

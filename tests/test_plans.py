@@ -73,3 +73,8 @@ def test_deduplication_keeps_no_second_store_of_ids(spark, workdir):
         basic.start_dedupe(pings, f"{workdir}/sink", f"{workdir}/checkpoint").awaitTermination()
     assert sorted(row.ping_id for row in spark.read.parquet(f"{workdir}/sink").collect()) == ["a", "b", "c"]
     assert not os.path.exists(f"{workdir}/checkpoint/state")
+
+
+def test_a_streamed_hourly_table_stores_each_event_once(spark, workdir):
+    live._fold_batch(live.pings_spec(), workdir, _pings(spark), 0)
+    assert os.listdir(f"{workdir}/state") == ["events"]
