@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,11 +104,16 @@ def delivered_events_etl(spark: SparkSession, pings: DataFrame, cashless: DataFr
     four hourly tables of the clean ones under ``out_dir``, replacing those of an earlier run, and returns their row counts.
     """
     counts = {}
-    split = {"pings": quality.quarantine_pings(quality.dedupe(pings, "ping_id"), towers),
-             "cashless": quality.quarantine_cashless(quality.dedupe(cashless, "log_id"), registers)}
-    for name, (clean, bad) in split.items():
-        counts[f"clean_{name}"] = _publish_counted(clean, f"{out_dir}/clean_{name}")
-        counts[f"quarantined_{name}"] = _publish_counted(bad, f"{out_dir}/quarantined_{name}")
+    split = {"pings": (quality.dedupe(pings, "ping_id"), lambda rows: quality.quarantine_pings(rows, towers)),
+             "cashless": (quality.dedupe(cashless, "log_id"), lambda rows: quality.quarantine_cashless(rows, registers))}
+    for name, (once, quarantine) in split.items():
+        once = once.persist(StorageLevel.DISK_ONLY)  # both tables take the same copy of each event
+        try:
+            clean, bad = quarantine(once)
+            counts[f"clean_{name}"] = _publish_counted(clean, f"{out_dir}/clean_{name}")
+            counts[f"quarantined_{name}"] = _publish_counted(bad, f"{out_dir}/quarantined_{name}")
+        finally:
+            once.unpersist()
     clean = [read_back(spark, f"{out_dir}/clean_{name}") for name in split]
     for name, df in build_hourly_tables(*clean, registers).items():
         counts[name] = _publish_counted(df, f"{out_dir}/{name}", sort_by=sink_order(hourly.HOURLY_TABLE_KEYS[name]))

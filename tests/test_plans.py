@@ -78,3 +78,10 @@ def test_deduplication_keeps_no_second_store_of_ids(spark, workdir):
 def test_a_streamed_hourly_table_stores_each_event_once(spark, workdir):
     live._fold_batch(live.pings_spec(), workdir, _pings(spark), 0)
     assert os.listdir(f"{workdir}/state") == ["events"]
+
+
+def test_an_event_is_delivered_clean_or_quarantined_but_not_both(spark, workdir, monkeypatch):
+    computed = []
+    monkeypatch.setattr(jobs, "_publish_counted", lambda df, path, sort_by=None: computed.append(_plan(df)) or df.write.parquet(path) or 0)
+    jobs.delivered_events_etl(spark, _pings(spark), _payments(spark), spark.createDataFrame([(1,)], "cell_tower_id bigint"), _registers(spark), workdir)
+    assert all("InMemoryTableScan" in plan for plan in computed[:4])
