@@ -7,11 +7,14 @@ rounded half away from zero to the cent. Percentiles use Spark's bounded-memory
 amounts and otherwise within n/10,000 ranks.
 
 Plans: rows are dealt out once, by the group keys, and everything else happens in the task that holds the
-group. A hot key such as a hub tower is spread over its hours. Sorting happens only at the sink.
+group. A hot key such as a hub tower is spread over its hours. Sorting happens only at the sink; tables that are
+written sorted or by date deal their rows out ``in_order``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,7 +102,7 @@ def _money_columns(with_min: bool = True, with_pct: bool = True) -> dict:
     return cols
 
 
-def pings_by_hour_tower(pings: DataFrame) -> DataFrame:
+def pings_by_hour_tower(pings: DataFrame, deal: Callable[..., DataFrame] = spread) -> DataFrame:
     """Ping count and exact distinct subscribers per (date, hour, cell_tower_id).
 
     Pings are dealt out before they are counted: a subscriber is seldom seen twice at a tower in one hour, so counting
@@ -107,7 +110,7 @@ def pings_by_hour_tower(pings: DataFrame) -> DataFrame:
     """
     rows = time_buckets(pings).select("date", "hour", "cell_tower_id", "msisdn")
     return (
-        spread(rows, "date", "hour", "cell_tower_id")
+        deal(rows, "date", "hour", "cell_tower_id")
         .groupBy("date", "hour", "cell_tower_id")
         .agg(
             F.count(F.lit(1)).alias("ping_count"),
@@ -118,9 +121,10 @@ def pings_by_hour_tower(pings: DataFrame) -> DataFrame:
 
 
 def _cashless_by_hour(df: DataFrame, key: str, distinct_cols: list[str], columns: list[str],
-                      with_min: bool = True, with_pct: bool = True, exact: bool = False) -> DataFrame:
+                      with_min: bool = True, with_pct: bool = True, exact: bool = False,
+                     deal: Callable[..., DataFrame] = spread) -> DataFrame:
     keys = ["date", "hour", key]
-    rows = spread(time_buckets(df).select(*keys, cents(F.col("amount")).alias("_c"), *distinct_cols), *keys)
+    rows = deal(time_buckets(df).select(*keys, cents(F.col("amount")).alias("_c"), *distinct_cols), *keys)
     # In one aggregate with the money measures, a distinct count would build a percentile sketch per distinct value.
     # The first row of each value is marked instead, in the task that holds its group.
     names = {"register_id": "distinct_registers", "msisdn": "distinct_msisdns"}
@@ -132,23 +136,24 @@ def _cashless_by_hour(df: DataFrame, key: str, distinct_cols: list[str], columns
     return table.withColumns(_money_columns(with_min, with_pct)).select(*columns)
 
 
-def cashless_by_hour_register(cashless: DataFrame, exact: bool = False) -> DataFrame:
+def cashless_by_hour_register(cashless: DataFrame, exact: bool = False, deal: Callable[..., DataFrame] = spread) -> DataFrame:
     """Per (date, hour, register_id): count, money statistics, percentiles (``exact`` for groups of any size), distinct payers."""
-    return _cashless_by_hour(cashless, "register_id", ["msisdn"], CASHLESS_BY_HOUR_REGISTER_COLUMNS, exact=exact)
+    return _cashless_by_hour(cashless, "register_id", ["msisdn"], CASHLESS_BY_HOUR_REGISTER_COLUMNS, exact=exact, deal=deal)
 
 
-def cashless_by_hour_tower(cashless: DataFrame, registers: DataFrame) -> DataFrame:
+def cashless_by_hour_tower(cashless: DataFrame, registers: DataFrame, deal: Callable[..., DataFrame] = spread) -> DataFrame:
     """Spend around each tower per hour, towers reached through the register dictionary."""
-    return located_cashless_by_hour_tower(cashless_with_tower(cashless, registers))
+    return located_cashless_by_hour_tower(cashless_with_tower(cashless, registers), deal=deal)
 
 
-def located_cashless_by_hour_tower(located: DataFrame, exact: bool = False) -> DataFrame:
+def located_cashless_by_hour_tower(located: DataFrame, exact: bool = False, deal: Callable[..., DataFrame] = spread) -> DataFrame:
     """``cashless_by_hour_tower`` for payments whose tower is already known."""
-    return _cashless_by_hour(located, "cell_tower_id", ["register_id", "msisdn"], CASHLESS_BY_HOUR_TOWER_COLUMNS, exact=exact)
+    return _cashless_by_hour(located, "cell_tower_id", ["register_id", "msisdn"], CASHLESS_BY_HOUR_TOWER_COLUMNS, exact=exact,
+                             deal=deal)
 
 
-def cashless_by_hour_msisdn(cashless: DataFrame) -> DataFrame:
+def cashless_by_hour_msisdn(cashless: DataFrame, deal: Callable[..., DataFrame] = spread) -> DataFrame:
     """Per (date, hour, msisdn): count and the sum, mean and maximum of amount."""
     return _cashless_by_hour(
-        cashless, "msisdn", [], CASHLESS_BY_HOUR_MSISDN_COLUMNS, with_min=False, with_pct=False
+        cashless, "msisdn", [], CASHLESS_BY_HOUR_MSISDN_COLUMNS, with_min=False, with_pct=False, deal=deal
     )

@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cellflow.functions.spread import in_order
 from cellflow.functions.time import utc_date, with_time_buckets
 from cellflow.operators import hourly, quality, synth
 from cellflow.sources.checked import checked
@@ -32,12 +33,13 @@ def sink_order(key: str) -> list:
 
 
 def build_hourly_tables(pings: DataFrame, cashless: DataFrame, registers: DataFrame) -> dict[str, DataFrame]:
-    """The four hourly tables over the given facts, by table name."""
+    """The four hourly tables over the given facts, by table name, ready to be written in key order."""
+    paid = in_order(cashless)
     return {
-        "pings_by_hour_tower": hourly.pings_by_hour_tower(pings),
-        "cashless_by_hour_register": hourly.cashless_by_hour_register(cashless),
-        "cashless_by_hour_tower": hourly.cashless_by_hour_tower(cashless, registers),
-        "cashless_by_hour_msisdn": hourly.cashless_by_hour_msisdn(cashless),
+        "pings_by_hour_tower": hourly.pings_by_hour_tower(pings, deal=in_order(pings)),
+        "cashless_by_hour_register": hourly.cashless_by_hour_register(cashless, deal=paid),
+        "cashless_by_hour_tower": hourly.cashless_by_hour_tower(cashless, registers, deal=paid),
+        "cashless_by_hour_msisdn": hourly.cashless_by_hour_msisdn(cashless, deal=paid),
     }
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import re
 
+from pyspark.sql import functions as F
+
+from cellflow.functions import spread
 from cellflow.operators import analytics, distances, hourly, location, movement, presence
 from cellflow.plans import jobs
 from cellflow.streaming import basic, hourly as live
@@ -65,6 +68,18 @@ def test_hourly_payments_are_shuffled_once(spark):
     assert _plan(hourly.cashless_by_hour_register(_payments(spark))).count("Exchange hashpartitioning") == 1
 
 
+def test_written_hourly_tables_are_shuffled_once_and_not_again_to_be_sorted(spark):
+    for name, table in jobs.build_hourly_tables(_pings(spark), _payments(spark), _registers(spark)).items():
+        plan = _plan(table.orderBy(*jobs.sink_order(hourly.HOURLY_TABLE_KEYS[name])))
+        assert plan.count("Exchange rangepartitioning") == plan.count("REPARTITION_BY_NUM") == 1
+
+
+def test_more_events_are_dealt_to_more_tasks(spark):
+    events = spark.range(spread.TASK_EVENTS * 20)
+    held = spread.in_order(events)(events, "id").groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) == 20 and max(row["count"] for row in held) < 2 * spread.TASK_EVENTS
+
+
 def test_deduplication_keeps_no_second_store_of_ids(spark, workdir):
     # Made-up pings; the second file repeats one of the first.
     for ids in ("ab", "bc"):
