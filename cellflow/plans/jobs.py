@@ -240,10 +240,11 @@ def fold_ping_batch(spark: SparkSession, state_root: str, batch: DataFrame, batc
     staged = batch.select("ping_id", "datetime", "cell_tower_id", "msisdn").withColumns(
         {"date": utc_date(F.col("datetime")), "batch": F.lit(batch_id)}
     )
-    publish_partitions(staged, facts_path, ["date", "batch"])
+    # In order of time, so that each task sorts a bounded number of pings by date, and few tasks write to the same date.
+    publish_partitions(in_order(batch)(staged, "datetime"), facts_path, ["date", "batch"])
     touched = read_back(spark, facts_path).where(F.col("batch") == batch_id).select("date").distinct().collect()
     facts = on_dates(read_back(spark, facts_path), [row["date"] for row in touched])
-    refreshed = hourly.pings_by_hour_tower(facts.drop("date", "batch"))
+    refreshed = hourly.pings_by_hour_tower(facts.drop("date", "batch"), deal=in_order(facts))
     publish_partitions(refreshed, table_path, ["date"])
     return read_back(spark, table_path).select(*hourly.PINGS_BY_HOUR_TOWER_COLUMNS)
 

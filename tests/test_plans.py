@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellflow.functions import spread
 from cellflow.operators import analytics, distances, hourly, location, movement, presence
 from cellflow.plans import jobs
+from cellflow.sources.publish import publish_partitions
 from cellflow.streaming import basic, hourly as live
 
 
@@ -80,6 +81,13 @@ def test_more_events_are_dealt_to_more_tasks(spark):
     assert len(held) == 20 and max(row["count"] for row in held) < 2 * spread.TASK_EVENTS
 
 
+def test_a_folded_batch_is_dealt_out_before_it_is_sorted_by_date(spark, workdir, monkeypatch):
+    written = []
+    monkeypatch.setattr(jobs, "publish_partitions", lambda df, *args: written.append(_plan(df)) or publish_partitions(df, *args))
+    jobs.fold_ping_batch(spark, workdir, _pings(spark), "first")
+    assert len(written) == 2 and all("Exchange rangepartitioning" in plan for plan in written)
+
+
 def test_deduplication_keeps_no_second_store_of_ids(spark, workdir):
     # Made-up pings; the second file repeats one of the first.
     for ids in ("ab", "bc"):
