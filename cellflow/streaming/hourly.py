@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cellflow.functions.spread import in_order
 from cellflow.operators.hourly import (
     CASHLESS_BY_HOUR_REGISTER_COLUMNS,
     CASHLESS_BY_HOUR_TOWER_COLUMNS,
@@ -35,7 +36,7 @@ class HourlyStreamSpec:
     """
 
     keeps: list[str]
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[..., DataFrame]
     columns: list[str]
     registers: DataFrame | None = None
 
@@ -46,7 +47,7 @@ def _fold_batch(spec: HourlyStreamSpec, root: str, batch: DataFrame, batch_id: i
     dates = keep(events, f"{root}/state/events", batch_id)
     if dates:
         touched = kept(batch.sparkSession, events, f"{root}/state/events", batch_id, dates).drop("date")
-        publish_partitions(spec.build(touched).select(*spec.columns), f"{root}/result", ["date"])
+        publish_partitions(spec.build(touched, deal=in_order(touched)).select(*spec.columns), f"{root}/result", ["date"])
 
 
 def start_hourly_stream(events: DataFrame, spec: HourlyStreamSpec, root: str, checkpoint: str,

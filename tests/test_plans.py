@@ -88,6 +88,14 @@ def test_a_folded_batch_is_dealt_out_before_it_is_sorted_by_date(spark, workdir,
     assert len(written) == 2 and all("Exchange rangepartitioning" in plan for plan in written)
 
 
+def test_a_streamed_hourly_table_is_written_by_few_tasks_per_date(spark, workdir):
+    # Made-up pings at 400 towers on two dates.
+    pings = spark.range(800).selectExpr("cast(id as string) ping_id", "timestamp_seconds(id % 2 * 86400) datetime", "id cell_tower_id", "id msisdn")
+    live._fold_batch(live.pings_spec(), workdir, pings, 0)
+    files = [name for _, _, names in os.walk(f"{workdir}/result") for name in names if name.endswith(".parquet")]
+    assert len(files) <= spark.sparkContext.defaultParallelism + 2
+
+
 def test_deduplication_keeps_no_second_store_of_ids(spark, workdir):
     # Made-up pings; the second file repeats one of the first.
     for ids in ("ab", "bc"):
