@@ -47,7 +47,8 @@ def _fold_batch(spec: HourlyStreamSpec, root: str, batch: DataFrame, batch_id: i
     dates = keep(events, f"{root}/state/events", batch_id)
     if dates:
         touched = kept(batch.sparkSession, events, f"{root}/state/events", batch_id, dates).drop("date")
-        publish_partitions(spec.build(touched, deal=in_order(touched)).select(*spec.columns), f"{root}/result", ["date"])
+        table = spec.build(touched, deal=in_order(touched)).select(*spec.columns)
+        publish_partitions(table, f"{root}/result", ["date"], compression="zstd")  # written anew with each micro-batch
 
 
 def start_hourly_stream(events: DataFrame, spec: HourlyStreamSpec, root: str, checkpoint: str,

@@ -96,6 +96,12 @@ def test_a_streamed_hourly_table_is_written_by_few_tasks_per_date(spark, workdir
     assert len(files) <= spark.sparkContext.defaultParallelism + 2
 
 
+def test_a_streamed_hourly_table_is_compressed_like_its_events(spark, workdir):
+    live._fold_batch(live.cashless_register_spec(), workdir, _payments(spark), 0)
+    files = [name for _, _, names in os.walk(workdir) for name in names if name.endswith(".parquet")]
+    assert len(files) >= 2 and all(name.endswith(".zstd.parquet") for name in files)
+
+
 def test_deduplication_keeps_no_second_store_of_ids(spark, workdir):
     # Made-up pings; the second file repeats one of the first.
     for ids in ("ab", "bc"):
