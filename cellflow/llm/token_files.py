@@ -22,9 +22,9 @@ import os
 import struct
 import uuid
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,7 @@ from cellflow.llm.batches import slices, texts_of
 BLOCK = 512
 #: Ids after which a task goes on in a new file.
 FILE_IDS = 1 << 26
-#: Distinct words (about 200 bytes each) whose ids a Python process keeps before it starts anew.
+#: Distinct words (about 200 bytes each) whose ids a Python process keeps before it drops the rare ones.
 KNOWN_WORDS = 300_000
 #: Ids of a word and their width in bits, by selector.
 COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 0])
@@ -52,10 +52,53 @@ FOOTER = struct.Struct("<QQQQ8s")  # ids, words, bytes of the documents, ids of
 READ_WORDS = 1 << 18
 
 
+class KnownIds:
+    """The ids of strings that were encoded before, by the string's number. ``first`` has number 0 and always stays."""
+
+    def __init__(self, first: str, ids: list[int]) -> None:
+        self.numbers, self.ids, self.ends = {first: 0}, array("I", ids), array("q", [0, len(ids)])
+        self.uses = np.zeros(1, np.int64)
+
+    def find(self, strings: list[str]) -> np.ndarray:
+        """The numbers of the strings, -1 for those that are not known."""
+        return np.fromiter(map(self.numbers.get, strings, repeat(-1)), np.int64, len(strings))
+
+    def add(self, strings: list[str], ids: Iterable[int], lengths: np.ndarray) -> None:
+        self.numbers.update(zip(strings, range(len(self.numbers), len(self.numbers) + len(strings)), strict=True))
+        self.ends.frombytes((len(self.ids) + np.cumsum(lengths)).astype(np.int64).tobytes())
+        self.ids.extend(ids)
+
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the numbered strings in one array, and how many each string has."""
+        ends = np.frombuffer(self.ends, np.int64)
+        lengths, after = np.diff(ends)[numbers], ends[1:][numbers]
+        place = np.repeat(after - np.cumsum(lengths), lengths)
+        place += np.arange(len(place))
+        return np.frombuffer(self.ids, np.uint32)[place], lengths
+
+    def count(self, numbers: np.ndarray) -> None:
+        """Note that these strings were used."""
+        uses = np.bincount(numbers, minlength=len(self.numbers))
+        uses[:len(self.uses)] += self.uses
+        self.uses = uses
+
+    def make_room(self, limit: int) -> None:
+        """With more than ``limit`` strings, keep those used repeatedly since room was made last, at most half of ``limit``."""
+        if len(self.numbers) <= limit:
+            return
+        self.uses[0] = np.iinfo(np.int64).max
+        often = np.flatnonzero(self.uses > 1)
+        kept = np.sort(often[np.argsort(-self.uses[often], kind="stable")[:max(1, limit // 2)]])
+        strings, (ids, lengths) = [*self.numbers], self.take(kept)
+        self.numbers, self.ids, self.ends = {}, array("I"), array("q", [0])
+        self.add([strings[number] for number in kept.tolist()], array("I", ids.tobytes()), lengths)
+        self.uses = np.zeros(len(kept), np.int64)
+
+
 class WordTokenizer:
-    """Encodes whole texts with a tokenizer that never joins what white space parts, each distinct word once.
+    """Encodes whole texts with a tokenizer that never joins what white space parts, and keeps the ids of frequent words.
 
-    New words are split by the tokenizer's own normalizer and pattern, and each distinct part goes to its model. This
+    New words are split by the tokenizer's own normalizer and pattern, and each new part goes to its model. This
     is done for words of Latin letters and ASCII signs, on which all Unicode versions agree. Other words, and all
     words of tokenizers with other steps, take the tokenizer's whole way, whose fixed cost is several times as high.
     """
@@ -65,56 +108,60 @@ class WordTokenizer:
 
     def __init__(self, path: str, end_id: int) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task on every core already
-        self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
+        self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # a text that spells a special token doesn't get its id
         with open(path, encoding="utf-8") as file:
             first, *rest = (json.load(file)["pre_tokenizer"] or {}).get("pretokenizers") or [{}]
         split = first.get("invert") and first["behavior"] == "Removed" and [part["type"] for part in rest] == ["ByteLevel"]
-        self.parts = regex.compile(first["pattern"]["Regex"] + "| ").findall if split else None
+        self.split = regex.compile(first["pattern"]["Regex"] + "| ").findall if split else None
         self.normal = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
         self.ascii = str.maketrans({chr(code): self.normal(chr(code)) for code in range(33, 127)})
         byte_names = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.bytes = str.maketrans({chr(code): byte_names.pre_tokenize_str(chr(code))[0][0] for code in range(33, 0x370)})  # with the accents that lower case may part
-        self.forget()
+        self.words, self.parts = KnownIds(self.END, [end_id]), KnownIds(" ", [])
 
-    def forget(self) -> None:
-        self.known = {self.END: 0}
-        self.ids, self.ends = array("I", [self.end_id]), array("q", [0, 1])
-
-    def _add(self, words: list[str], ids: list[list[int]], lengths: np.ndarray) -> None:
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
-        self.ends.frombytes((len(self.ids) + np.cumsum(lengths)).astype(np.int64).tobytes())
-        self.ids.extend(chain.from_iterable(ids))
+    def _latin(self, words: list[str]) -> list[str]:
+        joined = "".join(words)
+        if joined.isprintable() and max(joined, default="") < self.LATIN:
+            return words
+        return [word for word in words if word.isprintable() and max(word, default="") < self.LATIN]
 
     def _learn(self, words: list[str]) -> None:
-        latin = [word for word in words if word.isprintable() and max(word, default="") < self.LATIN] if self.parts else []
-        other = [*{*words}.difference(latin)]
+        groups = [[word for word in words if word.isascii()], [word for word in words if not word.isascii()]]
+        latin = [self._latin(group) if self.split else [] for group in groups]
+        other = [] if sum(map(len, latin)) == len(words) else [*{*words}.difference(*latin)]
         coded = [found.ids for found in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
-        self._add(other, coded, np.array([*map(len, coded)], np.int64))
-        for own in ([word for word in latin if word.isascii()], [word for word in latin if not word.isascii()]):
-            joined = " ".join(own) + " " * bool(own)
-            parts = self.parts(joined.translate(self.ascii) if joined.isascii() else self.normal(joined)) if own else []
-            tokenize = self.tokenizer.model.tokenize
-            distinct = {part: [token.id for token in tokenize(part.translate(self.bytes))] for part in {*parts} - {" "}} | {" ": []}
-            coded = [*map(distinct.__getitem__, parts)]
-            until = np.cumsum([*map(len, coded)])[[at for at, part in enumerate(parts) if part == " "]] if own else np.zeros(0, np.int64)
-            self._add(own, coded, np.diff(until, prepend=0))
+        self.words.add(other, chain.from_iterable(coded), np.array([*map(len, coded)], np.int64))
+        for own in filter(None, latin):
+            joined = " ".join(own) + " "
+            parts = self.split(joined.translate(self.ascii) if joined.isascii() else self.normal(joined))
+            found = self.parts.find(parts)
+            if (new := np.flatnonzero(found < 0)).size:
+                distinct, tokenize = [*{parts[at] for at in new.tolist()}], self.tokenizer.model.tokenize
+                coded, sizes = array("I"), []
+                for part in distinct:
+                    tokens = tokenize(part if part.isascii() else part.translate(self.bytes))  # bytes of ASCII signs have their own names
+                    coded.extend([token.id for token in tokens])
+                    sizes.append(len(tokens))
+                self.parts.add(distinct, coded, np.array(sizes, np.int64))
+                found[new] = self.parts.find([parts[at] for at in new.tolist()])
+            self.parts.count(found)
+            ids, lengths = self.parts.take(found)
+            self.words.add(own, array("I", ids.tobytes()), np.diff(np.cumsum(lengths)[found == 0], prepend=0))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, the end id after each text, and the number of ids of each text."""
-        if len(self.known) > KNOWN_WORDS:
-            self.forget()
+        self.words.make_room(KNOWN_WORDS)
+        self.parts.make_room(KNOWN_WORDS // 2)
         words = "".join(text.replace("\n", " ").replace("\t", " ") + " \n " for text in texts).split(" ")[:-1]
-        found = [*map(self.known.get, words)]
-        if None in found:
-            self._learn([*{word for word, at in zip(words, found, strict=True) if at is None}])
-            found = [self.known[word] if at is None else at for word, at in zip(words, found, strict=True)]
-        found, ends = np.array(found, np.int64), np.frombuffer(self.ends, np.int64)
-        lengths, after = np.diff(ends)[found], ends[1:][found]
-        until = np.cumsum(lengths)
-        place = np.repeat(after - until, lengths)
-        place += np.arange(len(place))
-        return np.frombuffer(self.ids, np.uint32)[place], np.diff(until[found == 0], prepend=0)
+        found = self.words.find(words)
+        if (new := np.flatnonzero(found < 0)).size:
+            unknown = [words[at] for at in new.tolist()]
+            self._learn([*{*unknown}])
+            found[new] = self.words.find(unknown)
+        self.words.count(found)
+        ids, lengths = self.words.take(found)
+        return ids, np.diff(np.cumsum(lengths)[found == 0], prepend=0)
 
 
 @lru_cache(maxsize=1)

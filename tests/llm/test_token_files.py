@@ -48,3 +48,16 @@ def test_files_hold_what_the_tokenizer_gives(spark, documents, prose, path, tmp_
     whole = file.ids(0, file.n)
     assert (file.ids(7, 23) == whole[7:23]).all()
     assert token_files.read(spark, token_files.write(docs.limit(0), f"file://{tmp_path}/none", path, 1)).count() == 0
+
+
+def test_frequent_words_are_encoded_once(path, monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 20)
+    coder, tokenizer, learned = token_files.WordTokenizer(path, 1), Tokenizer.from_file(path), []
+    learn = coder._learn
+    monkeypatch.setattr(coder, "_learn", lambda words: learned.extend(words) or learn(words))
+    for k in range(12):  # made-up texts of three frequent words and ten that occur once
+        text = "often, Often über often, Often über " + " ".join(f"rare{k}x{i}" for i in range(10))
+        ids, lengths = coder.encode([text, ""])
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1, 1] and lengths.tolist() == [len(ids) - 1, 1]
+    assert [learned.count(word) for word in ("often,", "Often", "über")] == [1, 1, 1]
+    assert len(coder.words.numbers) < 40
